@@ -26,8 +26,12 @@ CARD_COLUMNS = [
 
 
 def distinct_snapshots(snaps: DataFrame) -> DataFrame:
-    """One row per ``(race_id, snapshot_at)``; repeated polls are copies."""
-    return snaps.dropDuplicates(["race_id", "snapshot_at"]).withColumn(
+    """One row per ``(race_id, snapshot_at)``; repeated polls are copies.
+
+    Deduplicating after a ``race_id`` shuffle keeps snapshots clustered by
+    race, so choosing a snapshot per race needs no second exchange.
+    """
+    return snaps.repartition("race_id").dropDuplicates(["race_id", "snapshot_at"]).withColumn(
         "start_at", local_start(F.col("race_day"), F.col("start_time")))
 
 

@@ -503,3 +503,17 @@ g AS (SELECT *, round(time - min(time) OVER (PARTITION BY race_id), 2) AS dif_ti
 SELECT g.race_id, g.umaban, g.horse_id, rd.race_date, g.time, g.dif_time
 FROM g LEFT JOIN rd USING (race_id) WHERE g.horse_id IN (SELECT horse_id FROM h)
 """
+
+
+def build_training_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 55-column encoded training-feature table of all history pairs."""
+    from ..operators.feature_tables import build_training_features as build
+    r, i = _tables(spark, table_dir, "race_result", "race_info")
+    return build(r, i)
+
+
+def build_serving_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each carded runner with its two latest earlier starts, encoded."""
+    from ..operators.feature_tables import build_serving_features as build
+    r, i, c = _tables(spark, table_dir, "race_result", "race_info", "card_snapshots")
+    return build(c, r, i)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from .races import RESULT_COLUMNS, distinct_results, race_dates, race_headers
 
-_EPOCH = F.lit("1970-01-01").cast("date")
+def _epoch():
+    return F.lit("1970-01-01").cast("date")
 
 
 def with_race_gaps(results: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def as_of_pairs(starts: DataFrame, past_cols: list[str], depth: int | None = Non
     key = [c for c in ("race_id", "umaban") if c not in past_cols]
     payload = list(dict.fromkeys(["race_id", "umaban", date_col] + list(past_cols)))
     order_key = F.struct(
-        (F.lit(sign) * F.datediff(F.col(date_col), _EPOCH)).alias("_k1"),
+        (F.lit(sign) * F.datediff(F.col(date_col), _epoch())).alias("_k1"),
         (F.lit(sign) * F.col("race_id")).alias("_k2"),
         F.col("umaban").alias("_k3"),
         F.xxhash64(*[F.col(c) for c in entry_cols]).alias("_k4"),

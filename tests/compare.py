@@ -21,7 +21,7 @@ def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _one(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if hasattr(v, "asDict"):
         return _one(v.asDict())

@@ -262,3 +262,31 @@ def starts_for_horses(result: DataFrame, info: DataFrame, horses: DataFrame) ->
     kept = gaps.join(ids, "horse_id", "left_semi")
     return kept.join(race_dates(info), "race_id", "left").select(
         "race_id", "umaban", "horse_id", "race_date", "time", "dif_time")
+
+
+def jockey_form(result: DataFrame, info: DataFrame) -> DataFrame:
+    """Per start: the jockey's starts, wins and top-three finishes on strictly earlier days, and rates.
+
+    A busy jockey rides a large share of all runners, so the running sums are
+    not taken over starts: starts are first counted per jockey and race day
+    (a map-side partial aggregation), the running window runs over those day
+    rows, whose number per jockey is bounded by the calendar, and the day
+    totals are joined back on (jockey, race_date). No task ever holds one
+    jockey's whole career of starts. Starts without a jockey get NULLs.
+    """
+    s = dated_starts(result, info, gaps=False).select("race_id", "umaban", "horse_id", "jockey", "race_date", "tyaku")
+    days = s.filter(F.col("jockey").isNotNull()).groupBy("jockey", "race_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("tyaku") == 1).alias("_w"),
+        F.count_if(F.col("tyaku") <= 3).alias("_t"))
+    before = Window.partitionBy("jockey").orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("jockey", "race_date",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("prior_starts"),
+                       F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("prior_wins"),
+                       F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("prior_top3"))
+    j = s.join(days, ["jockey", "race_date"], "left")
+    n = F.col("prior_starts")
+    return j.select("race_id", "umaban", "horse_id", "jockey", "race_date",
+                    n.cast("bigint").alias("prior_starts"), F.col("prior_wins").cast("bigint").alias("prior_wins"),
+                    F.col("prior_top3").cast("bigint").alias("prior_top3"),
+                    F.try_divide(F.col("prior_wins").cast("double"), F.nullif(n, F.lit(0))).alias("win_rate"),
+                    F.try_divide(F.col("prior_top3").cast("double"), F.nullif(n, F.lit(0))).alias("top3_rate"))

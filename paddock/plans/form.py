@@ -517,3 +517,29 @@ def build_serving_features(spark: SparkSession, table_dir: str) -> DataFrame:
     from ..operators.feature_tables import build_serving_features as build
     r, i, c = _tables(spark, table_dir, "race_result", "race_info", "card_snapshots")
     return build(c, r, i)
+
+
+def jockey_form(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each start with its jockey's record on strictly earlier race days."""
+    r, i = _tables(spark, table_dir, "race_result", "race_info")
+    return history.jockey_form(r, i)
+
+
+# Brute force: every start paired with all earlier-day starts of the same jockey.
+JOCKEY_FORM_SQL = f"""
+WITH {RACE_BASE_SQL},
+s AS (SELECT res.race_id, res.umaban, res.horse_id, res.jockey, res.tyaku, rd.race_date,
+        row_number() OVER () AS rid FROM res JOIN rd USING (race_id)),
+j AS (
+  SELECT e.rid, e.race_id, e.umaban, e.horse_id, e.jockey, e.race_date,
+    count(p.rid) AS n, count(p.rid) FILTER (WHERE p.tyaku = 1) AS w, count(p.rid) FILTER (WHERE p.tyaku <= 3) AS t
+  FROM s e LEFT JOIN s p ON p.jockey = e.jockey AND p.race_date < e.race_date
+  GROUP BY e.rid, e.race_id, e.umaban, e.horse_id, e.jockey, e.race_date)
+SELECT race_id, umaban, horse_id, jockey, race_date,
+  CASE WHEN jockey IS NOT NULL THEN n END AS prior_starts,
+  CASE WHEN jockey IS NOT NULL THEN w END AS prior_wins,
+  CASE WHEN jockey IS NOT NULL THEN t END AS prior_top3,
+  CASE WHEN jockey IS NOT NULL AND n > 0 THEN w / n END AS win_rate,
+  CASE WHEN jockey IS NOT NULL AND n > 0 THEN t / n END AS top3_rate
+FROM j
+"""

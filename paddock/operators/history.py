@@ -290,3 +290,31 @@ def jockey_form(result: DataFrame, info: DataFrame) -> DataFrame:
                     F.col("prior_top3").cast("bigint").alias("prior_top3"),
                     F.try_divide(F.col("prior_wins").cast("double"), F.nullif(n, F.lit(0))).alias("win_rate"),
                     F.try_divide(F.col("prior_top3").cast("double"), F.nullif(n, F.lit(0))).alias("top3_rate"))
+
+
+def horse_career_summary(result: DataFrame, info: DataFrame) -> DataFrame:
+    """Per horse and race day: starts, wins and top-three finishes on earlier days, and the mean gap.
+
+    The gap to the winner is taken over each whole race first. Starts are
+    summed per horse-day, then a running window over the horse's days (not
+    its starts) adds up what came strictly before; the mean gap ignores
+    starts without a time.
+    """
+    s = dated_starts(result, info)
+    days = s.groupBy("horse_id", "race_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("tyaku") == 1).alias("_w"),
+        F.count_if(F.col("tyaku") <= 3).alias("_t"), F.sum("dif_time").alias("_g"),
+        F.count("dif_time").alias("_gn"))
+    before = Window.partitionBy("horse_id").orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def prior(c: str):
+        return F.coalesce(F.sum(c).over(before), F.lit(0))
+
+    out = days.select("horse_id", "race_date", prior("_n").alias("prior_starts"), prior("_w").alias("prior_wins"),
+                      prior("_t").alias("prior_top3"), F.sum("_g").over(before).alias("_gs"),
+                      prior("_gn").alias("_gc"))
+    return out.select("horse_id", "race_date", F.col("prior_starts").cast("bigint").alias("prior_starts"),
+                      F.col("prior_wins").cast("bigint").alias("prior_wins"),
+                      F.col("prior_top3").cast("bigint").alias("prior_top3"),
+                      F.round(F.try_divide(F.col("_gs"), F.nullif(F.col("_gc"), F.lit(0)).cast("double")), 6)
+                      .alias("mean_gap"))

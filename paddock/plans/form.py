@@ -543,3 +543,24 @@ SELECT race_id, umaban, horse_id, jockey, race_date,
   CASE WHEN jockey IS NOT NULL AND n > 0 THEN t / n END AS top3_rate
 FROM j
 """
+
+
+def horse_career_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each horse's career up to (not including) each of its race days."""
+    r, i = _tables(spark, table_dir, "race_result", "race_info")
+    return history.horse_career_summary(r, i)
+
+
+# Brute force: every horse-day paired with all earlier-day starts of the horse.
+HORSE_CAREER_SUMMARY_SQL = f"""
+WITH {RACE_BASE_SQL},
+g AS (SELECT *, round(time - min(time) OVER (PARTITION BY race_id), 2) AS dif_time FROM res),
+s AS (SELECT g.*, rd.race_date FROM g JOIN rd USING (race_id)),
+d AS (SELECT DISTINCT horse_id, race_date FROM s)
+SELECT d.horse_id, d.race_date, count(p.horse_id) AS prior_starts,
+  count(p.horse_id) FILTER (WHERE p.tyaku = 1) AS prior_wins,
+  count(p.horse_id) FILTER (WHERE p.tyaku <= 3) AS prior_top3,
+  round(avg(p.dif_time), 6) AS mean_gap
+FROM d LEFT JOIN s p ON p.horse_id = d.horse_id AND p.race_date < d.race_date
+GROUP BY d.horse_id, d.race_date
+"""

@@ -198,3 +198,28 @@ def project_entries(result: DataFrame, info: DataFrame) -> DataFrame:
     """The seventeen-column entry view of finished races, ``pred_`` names."""
     s = starts(result, info)
     return s.select(*[F.col(src).alias(dst) for dst, src in ENTRY_COLUMNS.items()])
+
+
+def pace_profile_by_course(info: DataFrame) -> DataFrame:
+    """Per venue, surface and distance bucket: races with a full lap record and their mean pace.
+
+    Opening and closing three-furlong pace (seconds per metre, summed over
+    three laps) and their difference, averaged over the races of the course;
+    a race's own pace can be compared with these norms. One aggregation with
+    map-side partial sums; the group count is bounded by the venues. Lap
+    paces are exact decimals, so they are summed as decimals.
+    """
+    h = race_headers(info)
+    cols = pace_columns(F.col("lap_time"), F.col("distance"))
+    p = h.select("place", normalize_kind(F.col("kind")).alias("kind"),
+                 distance_category(F.col("distance")).alias("distance_cat"),
+                 *[cols[c].alias(c) for c in ("race_first_3f", "race_last_3f", "race_dif_3f")])
+    p = p.filter(F.col("race_first_3f").isNotNull())
+    return p.groupBy("place", "kind", "distance_cat").agg(
+        F.count(F.lit(1)).alias("races"),
+        *[_exact_mean(c).alias(f"mean_{c[5:]}") for c in ("race_first_3f", "race_last_3f", "race_dif_3f")])
+
+
+def _exact_mean(c: str) -> Column:
+    """Mean of a pace column summed as decimals, so the result does not depend on summation order."""
+    return F.avg(F.col(c).cast("decimal(18,8)")).cast("double")

@@ -564,3 +564,23 @@ SELECT d.horse_id, d.race_date, count(p.horse_id) AS prior_starts,
 FROM d LEFT JOIN s p ON p.horse_id = d.horse_id AND p.race_date < d.race_date
 GROUP BY d.horse_id, d.race_date
 """
+
+
+def pace_profile_by_course(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Mean opening and closing pace per venue, surface and distance bucket."""
+    (i,) = _tables(spark, table_dir, "race_info")
+    return features.pace_profile_by_course(i)
+
+
+PACE_PROFILE_BY_COURSE_SQL = f"""
+WITH {RACE_BASE_SQL}
+SELECT h.place,
+  nullif(replace(regexp_replace(h.kind, '[\\s\\p{{Z}}]', '', 'g'), 'ダート', 'ダ'), '') AS kind,
+  {_BUCKET_SQL.format(c="h.distance")} AS distance_cat, count(*) AS races,
+  avg(CAST(pf.race_first_3f AS DECIMAL(18, 8)))::DOUBLE AS mean_first_3f,
+  avg(CAST(pf.race_last_3f AS DECIMAL(18, 8)))::DOUBLE AS mean_last_3f,
+  avg(CAST(pf.race_dif_3f AS DECIMAL(18, 8)))::DOUBLE AS mean_dif_3f
+FROM hdr h JOIN ({PACE_FEATURES_SQL}) pf USING (race_id)
+WHERE pf.race_first_3f IS NOT NULL
+GROUP BY 1, 2, 3
+"""

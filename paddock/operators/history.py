@@ -128,6 +128,9 @@ def as_of_pairs(starts: DataFrame, past_cols: list[str], depth: int | None = Non
         out = out.withColumn("past_race_num", (F.col("_pos") + 1).cast("bigint"))
         return out.select(*entry_cols, *[F.col(f"_p.past_{c}").alias(f"past_{c}") for c in payload],
                           "past_race_num")
+    # One exchange by horse serves both sides of the join (reused, so the starts are
+    # computed once) and already clusters the per-entry window after it.
+    starts = starts.repartition("horse_id")
     e = starts.alias("e")
     p = starts.select("horse_id", order_key.alias("_p"), F.col(date_col).alias("_pd")).alias("p")
     cond = [F.col("e.horse_id") == F.col("p.horse_id"),

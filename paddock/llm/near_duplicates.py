@@ -188,7 +188,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[root])], ["a", "b"])
 
 
-def _meet(members: DataFrame, guests: DataFrame, texts: DataFrame, blocks_of_guests: DataFrame | None = None) -> DataFrame:
+def _meet(members: DataFrame, guests: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the members of each part of a candidate group with each other and with the group's guests."""
     rows = members.unionByName(guests)
     met = rows.join(texts, "id").repartition("candidate", "part", "visit").sortWithinPartitions("candidate", "part", "visit")
@@ -196,7 +196,7 @@ def _meet(members: DataFrame, guests: DataFrame, texts: DataFrame, blocks_of_gue
 
 
 def _confirmed(links: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components by exact similarity inside the groups that candidate links form: ``id``, ``component``."""
+    """Components by exact similarity inside the groups that candidate links form: ``id``, ``component``. Sets without a link may be missing."""
     groups = connected_components(links).withColumnRenamed("component", "candidate")
     degree = links.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("degree"))
     groups = staged(groups.join(sets.select("id", "size"), "id").join(degree, "id", "left"), "candidates")
@@ -223,10 +223,7 @@ def _confirmed(links: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
     hosts = large.join(visits, "candidate").select(
         "candidate", "id", "part", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit"))
     more = _meet(hosts, visitors.join(hosts, ["candidate", "id", "part", "visit"], "left_anti"), texts)
-    links = found.union(more)
-    alone_still = found.select(F.col("a").alias("a"), F.col("a").alias("b"))
-    return connected_components(links).unionByName(
-        alone_still.select(F.col("a").alias("id"), F.col("b").alias("component"))).groupBy("id").agg(F.min("component").alias("component"))
+    return connected_components(found.union(more))
 
 
 def find_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_pairs, contamination, licences, near_duplicates, personal_data, quality, toxicity
+from paddock.llm import byte_pairs, contamination, licences, main_text, near_duplicates, personal_data, quality, toxicity
 from paddock.llm import shards as sharding
 from paddock.llm import token_counts as lengths
 from paddock.llm.labels import held_out
@@ -103,3 +103,9 @@ def personal_data_spans(spark: SparkSession, table_dir: str) -> DataFrame:
     counts = [number(k.name) for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list(F.col("certain_spans")), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Main text of every web page: page_id, url, text, n_chars."""
+    texts = main_text.extract_main_text(read_table(spark, table_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

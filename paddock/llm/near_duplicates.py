@@ -16,6 +16,7 @@ one set from the start, and no step lists the pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ NODE_SETS = 400
 LEVELS = 3
 #: Shingles of candidates that meet in one task.
 PART_SHINGLES = 1_000_000
+#: Up to this many candidates, their ids go to where the texts are; of more, both are exchanged.
+SENT_SETS = 1_000_000
 FACTORS = np.random.default_rng(75).integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -74,31 +77,45 @@ def _token(at: Column) -> Column:
     return F.substring(F.col("tokens"), 4 * at + 1, F.lit(4))
 
 
-def _tree_nodes(sets: DataFrame) -> DataFrame:
-    """Small nodes of all trees with their sets: ``node``, ``part``, ``id``, ``tokens``; nodes of one set are gone."""
-    done, level = [], 0
+def _agreement(tokens: str, others: str) -> Column:
+    """On how many tokens two sets agree."""
+    def part(column: str, i: Column) -> Column:
+        return F.substring(F.col(column), 4 * i + 1, F.lit(4))
+
+    return F.size(F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: part(tokens, i) == part(others, i)))
+
+
+def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small nodes of all trees with their sets (``node``, ``part``, ``id``, ``tokens``), and candidate links from large ones.
+
+    In a large node, every set is first compared with one of them, the host.
+    Sets of at least half its tokens need not branch on: whatever is similar to them
+    has a quarter of the host's tokens at least, and so is linked to the host as well.
+    """
+    done, links, level = [], [], 0
     rows = sets.select("id", F.explode(F.array(*(F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(TREES)))).alias("node"))
     while True:
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("guest")).where("n > 1")
+        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("host")).where("n > 1")
         rows = staged(rows.join(sizes, "node").join(sets.select("id", "tokens"), "id"), "tree_nodes")
         done.append(rows.where(F.col("n") <= NODE_SETS).select("node", F.lit(0).alias("part"), "id", "tokens"))
         large = rows.where(F.col("n") > NODE_SETS)
         if large.isEmpty():
             break
+        hosts = large.where("id = host").select("node", F.col("tokens").alias("host_tokens"))
+        large = staged(large.join(hosts, "node").withColumn("agreed", _agreement("tokens", "host_tokens")).drop("host_tokens"), "large_nodes")
+        links.append(large.where((4 * F.col("agreed") >= TOKENS) & (F.col("id") != F.col("host"))).select(F.col("id").alias("a"), F.col("host").alias("b")))
+        large = large.where(2 * F.col("agreed") < TOKENS)
         if level == LEVELS:
             parts = F.ceil(F.col("n") / NODE_SETS).cast("int")
-            own = F.array(F.pmod(F.xxhash64("id", "node"), parts).cast("int"))
-            everywhere = F.sequence(F.lit(0), parts - 1)
-            done.append(large.select("node", F.explode(F.when(F.col("id") == F.col("guest"), everywhere).otherwise(own)).alias("part"),
-                                     "id", "tokens"))
+            done.append(large.select("node", F.pmod(F.xxhash64("id", "node"), parts).cast("int").alias("part"), "id", "tokens"))
             break
         level += 1
-        chosen = [TREES + F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS - TREES)).cast("int") for i in range(2)]
-        rows = large.select("id", F.explode(F.array(*(F.xxhash64("node", c, _token(c)) for c in chosen))).alias("node")).distinct()
-    nodes = done[0]
-    for more in done[1:]:
-        nodes = nodes.union(more)
-    return nodes
+        # Every node takes one further token and each third takes two: as many as keep a pair of 75 percent together on average.
+        first, second = (TREES + F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS - TREES)).cast("int") for i in range(2))
+        chosen = F.when(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0, F.array(first, second)).otherwise(F.array(first))
+        rows = large.select("id", "tokens", "node", F.explode(chosen).alias("at")).select(
+            "id", F.xxhash64("node", "at", _token(F.col("at"))).alias("node")).distinct()
+    return reduce(DataFrame.union, done), reduce(DataFrame.union, links, sets.select("id", "id").toDF("a", "b").limit(0))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -190,8 +207,9 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meet(members: DataFrame, guests: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the members of each part of a candidate group with each other and with the group's guests."""
-    rows = members.unionByName(guests)
-    met = rows.join(texts, "id").repartition("candidate", "part", "visit").sortWithinPartitions("candidate", "part", "visit")
+    rows = staged(members.unionByName(guests), "meetings")
+    few = rows.limit(SENT_SETS + 1).count() <= SENT_SETS
+    met = texts.join(F.broadcast(rows) if few else rows, "id").repartition("candidate", "part", "visit").sortWithinPartitions("candidate", "part", "visit")
     return met.select("candidate", "part", "visit", "id", "text").mapInArrow(_confirm, "a bigint, b bigint")
 
 
@@ -241,9 +259,10 @@ def find_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", tex
                                    .alias("s")).select("id", "s.*"), "sketches")
     sets = staged(sketches.where("size > 0 and id is not null").groupBy("size", "low", "high")
                   .agg(F.min("id").alias("id"), F.min("tokens").alias("tokens")), "sets")
-    nodes = _tree_nodes(sets).repartition("node", "part").sortWithinPartitions("node", "part")
+    nodes, links = _tree_nodes(sets)
+    nodes = nodes.repartition("node", "part").sortWithinPartitions("node", "part")
     links = staged(nodes.select("node", "part", "id", "tokens").mapInArrow(_compare_nodes, "a bigint, b bigint")
-                   .where("a <> b").distinct(), "candidate_links")
+                   .union(links).where("a <> b").distinct(), "candidate_links")
     found = _confirmed(links, sets, texts)
     named = sets.select("size", "low", "high", "id").join(found, "id", "left").select(
         "size", "low", "high", F.coalesce("component", "id").alias("component_id"))

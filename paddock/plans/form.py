@@ -439,10 +439,11 @@ k AS (SELECT * FROM c WHERE place IN ('東京', '中山', '阪神', '京都', '
 FILTER_CENTRAL_RACES_SQL = _CENTRAL_SQL + "SELECT race_id, place, kind FROM k"
 
 
-def filter_training_scope(spark: SparkSession, table_dir: str) -> DataFrame:
-    """National turf and dirt races of 1200 to 2600 m, 2016-01 to 2020-04."""
+def filter_training_scope(spark: SparkSession, table_dir: str, start: str = "2016-01-01", end: str = "2020-04-30",
+                          ages: list[str] | None = None, classes: list[str] | None = None) -> DataFrame:
+    """National turf and dirt races of 1200 to 2600 m within the dates and, where given, of these ages and classes."""
     (i,) = _tables(spark, table_dir, "race_info")
-    return features.filter_training_scope(i)
+    return features.filter_training_scope(i, start, end, ages, classes)
 
 
 FILTER_TRAINING_SCOPE_SQL = _CENTRAL_SQL + """

@@ -112,8 +112,7 @@ def score_and_pick_races(spark: SparkSession, table_dir: str, out_dir: str | Non
                   F.col("m3").alias("pred_model_3"), F.col("stacked").alias("pred_model_4"),
                   *[f"result{i}" for i in range(1, 8)]).write.mode("overwrite").parquet(f"{out}/horse_predict")
     sp = scored_picks(outputs, snaps)
-    sp.select("race_id", *picks.PICK_COLUMNS, "race_day").write.mode("overwrite") \
-        .partitionBy("race_day").parquet(f"{out}/race_predict")
+    store_day_picks(sp.select("race_id", *picks.PICK_COLUMNS, "race_day"), f"{out}/race_predict")
     sp.select("race_id", "message").write.mode("overwrite").parquet(f"{out}/messages")
     picks_back = spark.read.parquet(f"{out}/race_predict")
     msgs = spark.read.parquet(f"{out}/messages")

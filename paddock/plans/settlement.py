@@ -116,7 +116,8 @@ def settle_daily_picks(spark: SparkSession, table_dir: str, out_dir: str | None
     store_day_picks(scored_picks(outputs, snaps).drop("message"), f"{out}/race_predict")
     stored = spark.read.parquet(f"{out}/race_predict")
     settled = settlement.settle(stored, pay)
-    settled.write.mode("overwrite").partitionBy("race_day").parquet(f"{out}/settled")
+    (settled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("race_day").parquet(f"{out}/settled"))
     rep = settlement.report(spark.read.parquet(f"{out}/settled"), ["race_day"])
     rates = {c: F.col(c) for c in settlement.REPORT_COLUMNS}
     rep = rep.withColumn("message", settlement.report_message(F.col("race_day"), F.col("races"), rates))

@@ -1,0 +1,167 @@
+"""Boosted trees with early stopping, one fit a task.
+
+A fit takes hundreds of rounds. Over a bounded sample of labelled rows they last
+seconds in memory, where one Spark job or more for each tree level would last hours.
+So a task holds the sample of one fit, Spark deals the fits over the executors, and
+the fitted trees then score all rows where they lie.
+"""
+
+from __future__ import annotations
+
+import io
+from dataclasses import dataclass
+
+import numpy as np
+
+#: Bins of an input; bin 0 holds missing values.
+BINS = 64
+#: Added to the weight of a node, and the least weight of one.
+SMOOTHING = 1.0
+LEAST_WEIGHT = 4.0
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """Settings of one fit; ``sample_rows`` bounds the labelled rows that it takes."""
+
+    learning_rate: float = 0.01
+    max_rounds: int = 1000
+    max_depth: int = 7
+    patience: int = 100
+    seed: int = 1
+    sample_rows: int = 100_000
+
+
+@dataclass
+class Trees:
+    """Complete binary trees in level order: inner nodes have an input and a bin, leaves a value."""
+
+    edges: np.ndarray
+    start: float
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+
+    def to_bytes(self) -> bytes:
+        out = io.BytesIO()
+        np.savez_compressed(out, **vars(self))
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Trees:
+        with np.load(io.BytesIO(data)) as parts:
+            return cls(**{name: parts[name] for name in parts.files})
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        """Each row's probability of label 1."""
+        bins = to_bins(x, self.edges)
+        score = np.full(len(x), float(self.start))
+        for feature, cut, value in zip(self.feature, self.cut, self.value, strict=True):
+            score += value[_leaves(bins, feature, cut)]
+        return 1 / (1 + np.exp(-score))
+
+
+def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    bins = np.stack([np.searchsorted(e, column) + 1 for e, column in zip(edges, x.T, strict=True)], axis=1).astype(np.uint8)
+    bins[np.isnan(x)] = 0
+    return bins
+
+
+def _quantiles(column: np.ndarray) -> np.ndarray:
+    known = column[~np.isnan(column)]
+    return np.quantile(known, np.linspace(0, 1, BINS)[1:-1]) if len(known) else np.full(BINS - 2, np.inf)
+
+
+def _leaves(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    rows, at = np.arange(len(bins)), np.zeros(len(bins), np.int64)
+    while len(at) and at[0] < len(feature):
+        at = 2 * at + 1 + (bins[rows, feature[at]] > cut[at])
+    return at - len(feature)
+
+
+def _cell_sums(places: np.ndarray, values: np.ndarray, nodes: int, width: int) -> np.ndarray:
+    """Sums of a value of the rows by node, input and bin."""
+    return np.bincount(places.ravel(), np.repeat(values, width), nodes * width * BINS).reshape(nodes, width, BINS)
+
+
+def _grow(bins: np.ndarray, cells: np.ndarray, slope: np.ndarray, weight: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """One tree, level by level: inputs and bins of inner nodes, leaf values, and what each input gained."""
+    rows, width = np.arange(len(bins)), bins.shape[1]
+    feature, cut, gained = np.zeros(2**depth - 1, np.int16), np.full(2**depth - 1, BINS, np.uint8), np.zeros(width)
+    at = np.zeros(len(bins), np.int64)
+    sums = np.stack([_cell_sums(cells, v, 1, width) for v in (slope, weight)])
+    for level in range(depth):
+        nodes = 2**level
+        if level:
+            # Only the child of fewer rows is summed; its sibling has the rest of their parent.
+            sizes = np.bincount(at, minlength=nodes).reshape(-1, 2)
+            small = 2 * np.arange(nodes // 2) + sizes.argmin(axis=1)
+            chosen = np.flatnonzero(at == small[at // 2])
+            places = cells[chosen] + (at[chosen, None] // 2) * (width * BINS)
+            parts = np.stack([_cell_sums(places, v[chosen], nodes // 2, width) for v in (slope, weight)])
+            parents, sums = sums, np.empty((2, nodes, width, BINS))
+            sums[:, small], sums[:, small ^ 1] = parts, parents - parts
+        left, left_weight = sums.cumsum(axis=3)
+        total, total_weight = left[:, :, -1:], left_weight[:, :, -1:]
+        right_weight = total_weight - left_weight
+        gain = (left**2 / (left_weight + SMOOTHING) + (total - left)**2 / (right_weight + SMOOTHING)
+                - total**2 / (total_weight + SMOOTHING))
+        gain[np.minimum(left_weight, right_weight) < LEAST_WEIGHT] = 0
+        best = gain.reshape(nodes, -1).argmax(axis=1)
+        most = gain.reshape(nodes, -1)[np.arange(nodes), best]
+        split = np.flatnonzero(most > 1e-9)
+        feature[nodes - 1 + split], cut[nodes - 1 + split] = best[split] // BINS, best[split] % BINS
+        np.add.at(gained, best[split] // BINS, most[split])
+        at = 2 * at + (bins[rows, feature[nodes - 1 + at]] > cut[nodes - 1 + at])
+    value = -np.bincount(at, slope, 2**depth) / (np.bincount(at, weight, 2**depth) + SMOOTHING)
+    return feature, cut, value, gained
+
+
+def balanced_counts(y: np.ndarray, ratio: float, random: np.random.Generator) -> np.ndarray:
+    """How often each row is taken so that both labels weigh alike.
+
+    Of the larger class, ``1 / ratio`` times as many rows as the smaller one has are
+    kept; rows of the smaller class are drawn again up to that number.
+    """
+    small = y == (y.mean() < 0.5)
+    few, many = np.flatnonzero(small), np.flatnonzero(~small)
+    if not len(few) or not len(many):
+        return np.ones(len(y))
+    goal = min(int(len(few) / ratio), max(len(many), len(few)))
+    counts = small.astype(float)
+    counts[random.permutation(many)[:goal]] = 1
+    np.add.at(counts, random.choice(few, max(goal - len(few), 0)), 1)
+    return counts
+
+
+def _log_loss(y: np.ndarray, score: np.ndarray, counts: np.ndarray | None = None) -> float:
+    return float(np.average(np.logaddexp(0, score) - y * score, weights=counts))
+
+
+def fit_trees(x: np.ndarray, y: np.ndarray, held_x: np.ndarray, held_y: np.ndarray, settings: BoostSettings,
+              ratio: float = 0.8) -> tuple[Trees, list[float], list[float], np.ndarray]:
+    """Trees up to the round of least held-out loss, both losses after each of these rounds, and the gain of each input.
+
+    The fit ends once ``patience`` rounds in a row bring no smaller held-out loss.
+    """
+    counts = balanced_counts(y, ratio, np.random.default_rng(settings.seed))
+    x, y, counts = x[counts > 0], y[counts > 0], counts[counts > 0]
+    edges = np.stack([_quantiles(column) for column in x.T])
+    bins, held_bins = to_bins(x, edges), to_bins(held_x, edges)
+    cells = bins.astype(np.int64) + BINS * np.arange(bins.shape[1])
+    share = np.clip(np.average(y, weights=counts), 1e-6, 1 - 1e-6)
+    start = float(np.log(share / (1 - share)))
+    score, held_score = np.full(len(y), start), np.full(len(held_y), start)
+    trees, losses, held_losses = [], [], []
+    while len(trees) < settings.max_rounds and len(trees) - int(np.argmin(held_losses or [0])) <= settings.patience:
+        p = 1 / (1 + np.exp(-score))
+        feature, cut, value, gained = _grow(bins, cells, counts * (p - y), counts * p * (1 - p), settings.max_depth)
+        value = settings.learning_rate * value
+        trees.append((feature, cut, value, gained))
+        score += value[_leaves(bins, feature, cut)]
+        held_score += value[_leaves(held_bins, feature, cut)]
+        losses.append(_log_loss(y, score, counts))
+        held_losses.append(_log_loss(held_y, held_score))
+    rounds = int(np.argmin(held_losses)) + 1
+    feature, cut, value, gained = (np.stack(part) for part in zip(*trees[:rounds], strict=True))
+    return Trees(edges, start, feature, cut, value), losses[:rounds], held_losses[:rounds], gained.sum(axis=0)

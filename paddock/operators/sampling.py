@@ -20,10 +20,11 @@ def labelled(result: DataFrame) -> DataFrame:
     return r.withColumn("target", F.when(F.col("tyaku") <= 3, 1).otherwise(0).cast("int"))
 
 
-def assign_folds_df(rows: DataFrame, k: int = 5, seed: int = 1, tie_cols: list[str] | None = None) -> DataFrame:
-    """Add ``fold``: position in hash order modulo ``k``."""
+def assign_folds_df(rows: DataFrame, k: int = 5, seed: int = 1, tie_cols: list[str] | None = None,
+                    groups: list[str] | None = None) -> DataFrame:
+    """Add ``fold``: position in hash order, within ``groups`` if given, modulo ``k``."""
     h = rows.withColumn("_h", md5_key(seed, "race_id", "umaban", "horse_id"))
-    p = hash_positions(h, "_h", tie_cols or [])
+    p = hash_positions(h, "_h", tie_cols or [], groups)
     return p.withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_h", "_pos")
 
 

@@ -41,25 +41,25 @@ def settlement_arrays(pay: DataFrame) -> DataFrame:
     return g.select("race_id", *cols)
 
 
+def complete_lines(pay: DataFrame) -> DataFrame:
+    """Payout lines that name exactly as many runners as their bet type needs, from the first slot on.
+
+    One incomplete line would shift all later combinations of its race.
+    """
+    runners = F.try_element_at(F.create_map(*(F.lit(x) for pair in BET_GROUP_SIZES.items() for x in pair)), F.col("indicator"))
+    slots = [F.col(f"horse_{i}").isNotNull() == (runners >= i) for i in (1, 2, 3)]
+    return pay.where(slots[0] & slots[1] & slots[2])
+
+
 def unnest_payouts(settled: DataFrame) -> DataFrame:
     """Flat arrays back to one payout row per winning combination."""
-    parts = []
-    for b, g in BET_GROUP_SIZES.items():
-        u, p = F.col(f"{b}_u"), F.col(f"{b}_p")
-        groups = F.transform(p, lambda pay, i: F.struct(
-            F.slice(u, i * g + 1, g).alias("h"), pay.alias("pay")))
-        parts.append(settled.select("race_id", F.lit(b).alias("indicator"), F.explode(groups).alias("_g")))
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    h = F.col("_g.h")
-    return out.select(
-        "race_id", "indicator",
-        F.try_element_at(h, F.lit(1)).alias("horse_1"),
-        F.try_element_at(h, F.lit(2)).alias("horse_2"),
-        F.try_element_at(h, F.lit(3)).alias("horse_3"),
-        F.col("_g.pay").alias("pay"),
-    )
+    def lines(bet: str, size: int) -> Column:
+        return F.transform(f"{bet}_p", lambda pay, i: F.struct(
+            F.lit(bet).alias("indicator"), F.slice(f"{bet}_u", i * size + 1, F.lit(size)).alias("h"), pay.alias("pay")))
+
+    line = F.explode(F.concat(*(lines(bet, size) for bet, size in BET_GROUP_SIZES.items()))).alias("line")
+    return settled.select("race_id", line).select(
+        "race_id", "line.indicator", *(F.get("line.h", F.lit(i)).alias(f"horse_{i + 1}") for i in range(3)), "line.pay")
 
 
 def payout_summary(pay: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ EXTRACT_SETTLEMENT_SQL = "WITH " + _ARR_SQL.format(aggs=", ".join(
 
 
 def unnest_payouts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Settlement arrays cut back into one row per winning combination."""
-    return settlement.unnest_payouts(extract_settlement(spark, table_dir))
+    """Settlement arrays of complete payout lines cut back into one row per winning combination."""
+    return settlement.unnest_payouts(settlement.settlement_arrays(settlement.complete_lines(read_table(spark, table_dir, "race_pay"))))
 
 
 UNNEST_PAYOUTS_SQL = "SELECT DISTINCT race_id, indicator, horse_1, horse_2, horse_3, pay FROM race_pay WHERE " + " OR ".join(

@@ -213,12 +213,10 @@ _PAST_FROM_START = ["tyaku", "wakuban", "umaban", "horse_sex", "horse_year", "ki
 def history_starts(result: DataFrame, info: DataFrame) -> DataFrame:
     """Distinct runner rows of stored races with header, race date and gaps.
 
-    The header's ``race_date`` is replaced by the race's smallest date so the
-    pairing and the past columns agree on one date per race.
+    All race columns, the date included, are those of the race's one header.
     """
     gaps = with_race_gaps(distinct_results(result))
-    hdr = race_headers(info).drop("race_date").withColumnRenamed("first_race_date", "race_date")
-    return gaps.join(hdr, "race_id")
+    return gaps.join(race_headers(info).drop("first_race_date"), "race_id")
 
 
 def build_history_pairs(result: DataFrame, info: DataFrame, depth: int | None = None) -> DataFrame:

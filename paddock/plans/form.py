@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, history, races
-from ..session import read_table
+from ..session import new_run_dir, read_table
 
 
 def _tables(spark: SparkSession, table_dir: str, *names: str) -> list[DataFrame]:
@@ -183,24 +183,22 @@ SELECT race_id, umaban, horse_id, race_date, prev_race_id, datediff('day', prev_
 FROM p WHERE k = 1"""
 
 
-def build_history_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
+def build_history_pairs(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 45-column training history table, written in export order."""
     r, i = _tables(spark, table_dir, "race_result", "race_info")
-    return history.build_history_pairs(r, i)
+    target = out_dir or new_run_dir(spark, "history_pairs")
+    return spark.read.parquet(history.write_history_pairs(history.build_history_pairs(r, i), f"{target}/pairs"))
 
 
 BUILD_HISTORY_PAIRS_SQL = f"""
 WITH {RACE_BASE_SQL},
-g AS (SELECT *, round(time - min(time) OVER (PARTITION BY race_id), 2) AS dif_time FROM res),
-n AS (SELECT race_id, umaban, tyaku, time, jockey, horse_id,
-  round(time - lag(time) OVER w, 2) AS dif_time1, round(lead(time) OVER w - time, 2) AS dif_time2
-  FROM res WHERE time IS NOT NULL WINDOW w AS (PARTITION BY race_id ORDER BY time, tyaku, umaban)),
-s AS (SELECT g.*, n.dif_time1, n.dif_time2, rd.race_date AS d, hdr.* EXCLUDE (race_id, race_date)
-  FROM g LEFT JOIN n ON g.race_id = n.race_id AND g.umaban = n.umaban AND g.tyaku IS NOT DISTINCT FROM n.tyaku
-     AND g.time IS NOT DISTINCT FROM n.time AND g.jockey IS NOT DISTINCT FROM n.jockey AND g.horse_id = n.horse_id
-  JOIN rd ON g.race_id = rd.race_id JOIN hdr ON g.race_id = hdr.race_id)
+g AS MATERIALIZED (SELECT row_number() OVER () AS entry, *, round(time - min(time) OVER (PARTITION BY race_id), 2) AS dif_time FROM res),
+n AS (SELECT entry, round(time - lag(time) OVER w, 2) AS dif_time1, round(lead(time) OVER w - time, 2) AS dif_time2
+  FROM g WHERE time IS NOT NULL WINDOW w AS (PARTITION BY race_id ORDER BY time, tyaku, umaban)),
+s AS (SELECT g.*, n.dif_time1, n.dif_time2, hdr.race_date AS d, hdr.* EXCLUDE (race_id, race_date)
+  FROM g LEFT JOIN n ON g.entry = n.entry JOIN hdr ON g.race_id = hdr.race_id)
 SELECT e.race_id AS pred_race_id, p.race_id AS past_race_id, e.horse_id, e.horse_name,
-  row_number() OVER (PARTITION BY e.race_id, e.umaban, e.horse_id, e.tyaku, e.time, e.jockey
+  row_number() OVER (PARTITION BY e.entry
                      ORDER BY p.d DESC, p.race_id DESC, p.umaban) AS past_race_num,
   e.tyaku AS pred_tyaku, e.wakuban AS pred_wakuban, e.umaban AS pred_umaban, e.horse_year AS pred_horse_year,
   e.horse_sex AS pred_horse_sex, e.d AS pred_race_date, e.race_rank1 AS pred_race_rank1,
@@ -393,7 +391,7 @@ FROM x
 def distance_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distance bucket of each start and its previous start, and the change."""
     r, i = _tables(spark, table_dir, "race_result", "race_info")
-    s = history.history_starts(r, i).select(*races.RESULT_COLUMNS, "race_date", "distance")
+    s = races.starts(r, i).select(*races.RESULT_COLUMNS, F.col("first_race_date").alias("race_date"), "distance")
     prev = history.as_of_pairs(s, ["distance"], depth=1, keep_unpaired=True)
     return prev.select(
         "race_id", "umaban", "horse_id", "distance",

@@ -26,13 +26,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write to when no target is given.
 
     It is the cluster's ``spark.checkpoint.dir``; when that is unset the
-    warehouse folder is used, which is shared storage on a cluster as well.
+    warehouse folder is used, unless it is a folder of one machine of a cluster.
     The checkpoint directory of the context is set to the same place when it
     has none, so ``DataFrame.checkpoint`` works everywhere.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_paddock_work"
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     jsc = spark.sparkContext._jsc
     if jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/_checkpoints")

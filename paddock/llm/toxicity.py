@@ -34,18 +34,22 @@ SWAPPED, REPEATED, PARTED = math.log(0.05), math.log(0.2), math.log(0.3)
 SEPARATORS = " .-_*'·"
 #: Symbols of the language model: 0 ends a word, 1 to 26 are a to z, 27 is any other letter.
 SYMBOLS = 28
-LONGEST_DISGUISE = 40
 #: Labelled texts that the lexicon is learned from at most.
 LABELLED_TEXTS = 20_000
 BEGINNINGS = (4, 5, 6)
+#: Lengths of the words looked for among letters that stand apart.
+INNER_LETTERS = range(4, 16)
 REMEMBERED = 800_000
 
 LETTERS = np.zeros(256, np.int32)
 LETTERS[97:123] = LETTERS[65:91] = np.arange(1, 27)
 LETTERS[0xC0:] = 27
 EDGES = re.compile(r"^[^\w@$(|+]+|(?:[^\w$@]|[$]{2,})+$|_+$")
+JOINTS = re.compile(r"[._*'·-]+")
 THRICE = re.compile(r"(.)\1\1")
-SPACED_OUT = re.compile(r"(?<!\S)\S(?:[ ._*-]{1,3}\S){3,}(?!\S)")
+SPACED_OUT = re.compile(r"(?<!\S)[^\s._*-](?:[ ._*-]{1,3}[^\s._*-](?![^\W_])){3,}")
+#: Digits and marks that stand for no letter, perhaps after a currency sign, a plus or a bracket.
+NUMBER = re.compile(r"[$€+(]*[\d,.:;/)%#*'·-]*")
 
 
 def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +69,8 @@ def learn_letters(documents: DataFrame, *, text_column: str = "text") -> np.ndar
     for row in counted.collect():
         counts[row["triple"]] += row["n"]
     counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    latin = np.arange(1, 27)
+    counts[latin, latin, latin] = 0.1  # A letter three times in a row is a disguise, not part of a word.
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
@@ -79,7 +85,8 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The likeliest plain text of a lower-cased word, or of letters set apart."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # A path's letters are a chain of pairs, each with the one before it, so that the work grows with the length only.
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for i, c in enumerate(text):
             choices = [(c, 0.0)] if c.isalpha() else [(x, SWAPPED) for x in LOOKALIKES.get(c, "")]
             if i and c == text[i - 1] and c.isalpha():
@@ -88,36 +95,53 @@ class Restorer:
                 choices += [("", PARTED), (" ", 0.0)]
             if not choices:
                 choices = [(" ", 0.0)]
-            new: dict[tuple[int, int], tuple[float, str]] = {}
+            new: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (score, out) in paths.items():
                 for x, cost in choices:
                     if x == "" or (x == " " and b == 0):
                         state, value = (a, b), (score + cost, out)
                     else:
                         s = self._symbol(x)
-                        state, value = (b, s), (score + cost + self.letters[a][b][s], out + x)
+                        state, value = (b, s), (score + cost + self.letters[a][b][s], (out, x))
                     if state not in new or value[0] > new[state][0]:
                         new[state] = value
             paths = new
-        return max((score + (self.letters[a][b][0] if b else 0.0), out) for (a, b), (score, out) in paths.items())[1].strip()
+        _, chain = max(((score + (self.letters[a][b][0] if b else 0.0), out) for (a, b), (score, out) in paths.items()), key=lambda p: p[0])
+        restored = []
+        while chain:
+            chain, x = chain
+            restored.append(x)
+        return "".join(reversed(restored)).strip()
 
     def words(self, piece: str) -> list[str]:
-        """Plain words of one piece between white space; one without letters has none."""
+        """Plain words of one piece between white space; a number has none, nor has a piece with fewer than two possible letters."""
         piece = piece.lower()
         if not piece.isalpha():
             piece = EDGES.sub("", piece)
         if piece.isalpha() and not THRICE.search(piece):
             return [piece]
-        n_letters = sum(c.isalpha() for c in piece)
-        if n_letters < 2:
+        if not _doubtful(piece):
             return []
-        plain = re.findall(r"[^\W\d_]+", piece)
-        return plain if len(piece) > LONGEST_DISGUISE else [*plain, *self.restore(piece).split()]
+        # A separator may stand inside a word or between two, so the parts are also read one by one.
+        parts = JOINTS.split(piece)
+        doubtful = [piece, *(p for p in parts if len(parts) > 1 and _doubtful(p))]
+        return [*re.findall(r"[^\W\d_]+", piece), *(w for p in doubtful for w in self.restore(p).split())]
 
-    def spaced_words(self, text: str) -> list[str]:
-        """Plain words of letters that stand apart, anywhere in a text."""
-        return [w for m in SPACED_OUT.finditer(text) if len(m.group()) <= 4 * LONGEST_DISGUISE
-                for w in self.restore(m.group().lower()).split()]
+    def spaced_texts(self, text: str) -> list[str]:
+        """The plain text of each run of letters that stand apart."""
+        return [self.restore(m.group().lower()) for m in SPACED_OUT.finditer(text)]
+
+
+def _doubtful(piece: str) -> bool:
+    """Whether a piece may be disguised: it has two possible letters, but is neither a plain word nor a number."""
+    return (not (piece.isalpha() and not THRICE.search(piece)) and not NUMBER.fullmatch(piece)
+            and sum(c.isalpha() or c in LOOKALIKES for c in piece) >= 2)
+
+
+def inner_words(text: str) -> Iterator[str]:
+    """Runs of letters that may be words of a text whose gaps between words are uncertain; shorter ones arise by chance."""
+    letters = text.replace(" ", "")
+    return (letters[i:i + n] for i in range(len(letters)) for n in INNER_LETTERS if i + n <= len(letters))
 
 
 def signs(word: str) -> list[str]:
@@ -127,7 +151,7 @@ def signs(word: str) -> list[str]:
 
 def _text_signs(own: Restorer, text: str | None) -> set[str]:
     text = text or ""
-    words = {w for p in set(text.split()) for w in own.words(p)} | set(own.spaced_words(text))
+    words = {w for p in set(text.split()) for w in own.words(p)} | {w for t in own.spaced_texts(text) for w in t.split()}
     return {s for w in words for s in signs(w)}
 
 
@@ -213,7 +237,7 @@ class Scorer:
             if p not in known:
                 known[p] = self._best(self.restorer.words(p))
         found = set(map(known.__getitem__, pieces))
-        found.add(self._best(self.restorer.spaced_words(text)))
+        found.update(self._best([*t.split(), *inner_words(t)]) for t in self.restorer.spaced_texts(text))
         clean = 1 - self.base
         for sign in found - {""}:
             clean *= 1 - self.lexicon[sign]

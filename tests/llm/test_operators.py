@@ -15,6 +15,7 @@ from paddock.llm.vocabulary import tokenizer_text
 
 WORDS = [f"w{i}" for i in range(400)]
 PROSE = " ".join(WORDS[:100])
+PROSE_WORDS = "people who live near the river often walk along its banks in the early morning".split()
 #: Made-up texts: null, empty, blank, short, repeated, long, and with characters of several bytes.
 ODD = [None, "", " \n\t ", "one", "One two three four", PROSE, PROSE, PROSE.upper(), "é ß 中文 naïve " * 8, "x" * 70_000, "a b " * 30_000]
 
@@ -174,6 +175,21 @@ def test_disguised_insults_are_restored_and_learned(spark):
     assert scores[60] > 0.7 and scores[61] > 0.7 and scores[62] == scores[63] < 0.3
 
 
+def test_disguise_is_read_at_any_length(spark):
+    # Made-up insults, disguised on purpose.
+    plain = [f"{' '.join(PROSE_WORDS[i % 7:i % 7 + 9])} {'idiot' if i % 2 else 'friend'} there" for i in range(60)]
+    spaced = " ".join("you are such an idiot and everyone here has known that for years".replace(" ", ""))
+    disguised = [spaced, f"{spaced} " * 9, "1d107", "i" * 30 + "d1" + "o" * 30 + "t", "you.are.an.1d10t.and.everyone.here.has.known.that",
+                 "you_are_an_1d10t_and_everyone_here_has_known_that"]
+    clean = [" ".join("you are such a friend and everyone here has known that for years".replace(" ", "")), "10107 $1,010.70 +1(010)107"]
+    rows = table(spark, plain + disguised + clean)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, toxic int")
+    letters = toxicity.learn_letters(rows)
+    lexicon = toxicity.learn_lexicon(rows, labels, letters)
+    scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score_texts(rows, letters, lexicon).collect()}
+    assert [scores[60 + i] > 0.7 for i in range(8)] == [True] * 6 + [False] * 2
+
+
 def test_main_text(spark):
     pages = [None, "", "<nav><ul><li><a href=/>Home</a></ul></nav><article class='post'><h1>Title &amp; more</h1><p>First   part, <b>with\nbold</b>.<p>Second part, it is longer."
              "<div class='share'><a href=/s>Share</a></div></article><div id=comments><p>Reader says no.</p></div><footer>About us</footer><script>x='<p>no</p>'</script>"]

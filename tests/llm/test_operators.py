@@ -163,6 +163,23 @@ def test_licences(spark):
     assert got == {0: [], 1: [], 2: [(1, "Proprietary")], 3: [(2, "GPL-3.0")], 4: []}
 
 
+def test_licences_inside_lines_and_across_them(spark):
+    def wrapped(text, width):
+        own = text.split()
+        return "\n".join("# " + " ".join(own[i:i + width]) for i in range(0, len(own), width))
+
+    mit, bsd2, bsd3 = (licences.TEMPLATES[n][-1] for n in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    texts = ["Copyright (c) 2020 Example. Released under the MIT License.", f"MIT\n\n{wrapped(mit, 9)}\n{PROSE}",
+             wrapped(bsd2, 12), wrapped(bsd3.replace("the copyright holder nor", "Example Inc. nor"), 12),
+             f"{PROSE}\n{wrapped(licences.TEMPLATES['GPL-2.0'][1], 10)}", f"{PROSE} Released under\nthe MIT License. {PROSE} Licensed under CC BY-SA 4.0.",
+             "The license was released under the rights of all."]
+    got = {r["doc_id"]: [(x["line"], x["licence"]) for x in r["licences"]] for r in licences.find_licences(table(spark, texts)).collect()}
+    assert got == {0: [(1, "MIT")], 1: [(3, "MIT")], 2: [(1, "BSD-2-Clause")], 3: [(1, "BSD-3-Clause")], 4: [(2, "GPL-2.0")],
+                   5: [(1, "MIT"), (2, "CC-BY-SA-4.0")], 6: []}
+    single = licences.find_licences(table(spark, ["under WTFPL now"]), templates={"WTFPL": "wtfpl"}).first()["licences"]
+    assert [(x["line"], x["licence"], x["dice"]) for x in single] == [(1, "WTFPL", 1.0)]
+
+
 def test_disguised_insults_are_restored_and_learned(spark):
     # The insult stands for toxic language of any kind.
     texts = [f"{' '.join(WORDS[i:i + 9])} you {'idiot' if i % 2 else 'friend'} there" for i in range(60)] + ["what an 1d10t", "an i.d.i.o.t", None, ""]

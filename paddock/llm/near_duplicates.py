@@ -2,9 +2,10 @@
 
 Every distinct set gets a row of minwise tokens. In each of several independent
 trees, sets branch by one of these tokens, so that sets in a node agree on it.
-A node with many sets branches again by further tokens; a small one is compared
-exhaustively, token by token. Sets of similarity 0.75 agree on three tokens of
-four, and twelve trees all miss such a pair once in millions of times.
+A node with many sets branches again by two further tokens, until all are small;
+a small one is compared exhaustively, token by token. Sets of similarity 0.75
+agree on three tokens of four. However deep the trees are, two thirds of them
+keep such a pair together, so all twelve miss it about once in 500,000 times.
 
 What agrees forms candidate groups. The texts of each group then meet in one
 task, which takes their full sets and keeps the links that hold exactly. A group
@@ -32,9 +33,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 TREES = 12
 TOKENS = 48
-#: A node of more sets branches again, at most this often.
+#: A node of more sets branches again.
 NODE_SETS = 400
-LEVELS = 3
 #: Shingles of candidates that meet in one task.
 PART_SHINGLES = 1_000_000
 #: Up to this many candidates, their ids go to where the texts are; of more, both are exchanged.
@@ -86,18 +86,19 @@ def _agreement(tokens: str, others: str) -> Column:
 
 
 def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Small nodes of all trees with their sets (``node``, ``part``, ``id``, ``tokens``), and candidate links from large ones.
+    """Small nodes of all trees with their sets (``node``, ``id``, ``tokens``), and candidate links from large ones.
 
     In a large node, every set is first compared with one of them, the host.
     Sets of at least half its tokens need not branch on: whatever is similar to them
     has a quarter of the host's tokens at least, and so is linked to the host as well.
+    As the host itself never branches on, every node becomes small in the end.
     """
-    done, links, level = [], [], 0
+    done, links = [], []
     rows = sets.select("id", F.explode(F.array(*(F.xxhash64(F.lit(t), _token(F.lit(t))) for t in range(TREES)))).alias("node"))
     while True:
         sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("host")).where("n > 1")
         rows = staged(rows.join(sizes, "node").join(sets.select("id", "tokens"), "id"), "tree_nodes")
-        done.append(rows.where(F.col("n") <= NODE_SETS).select("node", F.lit(0).alias("part"), "id", "tokens"))
+        done.append(rows.where(F.col("n") <= NODE_SETS).select("node", "id", "tokens"))
         large = rows.where(F.col("n") > NODE_SETS)
         if large.isEmpty():
             break
@@ -105,15 +106,10 @@ def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         large = staged(large.join(hosts, "node").withColumn("agreed", _agreement("tokens", "host_tokens")).drop("host_tokens"), "large_nodes")
         links.append(large.where((4 * F.col("agreed") >= TOKENS) & (F.col("id") != F.col("host"))).select(F.col("id").alias("a"), F.col("host").alias("b")))
         large = large.where(2 * F.col("agreed") < TOKENS)
-        if level == LEVELS:
-            parts = F.ceil(F.col("n") / NODE_SETS).cast("int")
-            done.append(large.select("node", F.pmod(F.xxhash64("id", "node"), parts).cast("int").alias("part"), "id", "tokens"))
-            break
-        level += 1
-        # Every node takes one further token and each third takes two: as many as keep a pair of 75 percent together on average.
-        first, second = (TREES + F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS - TREES)).cast("int") for i in range(2))
-        chosen = F.when(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0, F.array(first, second)).otherwise(F.array(first))
-        rows = large.select("id", "tokens", "node", F.explode(chosen).alias("at")).select(
+        further = TOKENS - TREES
+        first = F.pmod(F.xxhash64("node", F.lit(0)), F.lit(further))
+        second = F.pmod(first + 1 + F.pmod(F.xxhash64("node", F.lit(1)), F.lit(further - 1)), F.lit(further))
+        rows = large.select("id", "tokens", "node", F.explode(F.array(*((TREES + at).cast("int") for at in (first, second)))).alias("at")).select(
             "id", F.xxhash64("node", "at", _token(F.col("at"))).alias("node")).distinct()
     return reduce(DataFrame.union, done), reduce(DataFrame.union, links, sets.select("id", "id").toDF("a", "b").limit(0))
 
@@ -146,7 +142,7 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Within each node, join every set that agrees with another on half of their tokens to the best connected one of them."""
     a: list[int] = []
     b: list[int] = []
-    for group in _groups(batches, ["node", "part"]):
+    for group in _groups(batches, ["node"]):
         ids = group["id"].to_numpy()
         tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), "<u4").reshape(len(ids), TOKENS)
         if len(ids) == 2:
@@ -260,8 +256,8 @@ def find_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", tex
     sets = staged(sketches.where("size > 0 and id is not null").groupBy("size", "low", "high")
                   .agg(F.min("id").alias("id"), F.min("tokens").alias("tokens")), "sets")
     nodes, links = _tree_nodes(sets)
-    nodes = nodes.repartition("node", "part").sortWithinPartitions("node", "part")
-    links = staged(nodes.select("node", "part", "id", "tokens").mapInArrow(_compare_nodes, "a bigint, b bigint")
+    nodes = nodes.repartition("node").sortWithinPartitions("node")
+    links = staged(nodes.select("node", "id", "tokens").mapInArrow(_compare_nodes, "a bigint, b bigint")
                    .union(links).where("a <> b").distinct(), "candidate_links")
     found = _confirmed(links, sets, texts)
     named = sets.select("size", "low", "high", "id").join(found, "id", "left").select(

@@ -59,6 +59,26 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark, monkeypatch, part)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
 
 
+def test_similar_sets_stay_together_until_nodes_are_small(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_SETS", 4)
+    random = np.random.default_rng(5)
+    # Each set is followed by one that has three quarters of its tokens; all have many tokens in common with others.
+    tokens = random.integers(0, 3, (900, near_duplicates.TOKENS)).astype("<u4")
+    for i in range(0, 900, 2):
+        tokens[i + 1] = tokens[i]
+        tokens[i + 1, random.permutation(near_duplicates.TOKENS)[:12]] += 3
+    sets = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(tokens)], "id bigint, tokens binary")
+    nodes, links = near_duplicates._tree_nodes(sets)
+    members, together = {}, {}
+    for r in nodes.select("node", "id").collect():
+        members.setdefault(r["node"], set()).add(r["id"])
+    for r in links.collect():
+        together.setdefault(r["b"], {r["b"]}).add(r["a"])
+    assert max(map(len, members.values())) <= 4
+    kept = {i for group in [*members.values(), *together.values()] for i in group if i % 2 == 0 and i + 1 in group}
+    assert kept == set(range(0, 900, 2))
+
+
 def test_near_duplicates_of_rows_without_id(spark):
     rows = spark.createDataFrame([(None, PROSE), (3, PROSE), (3, PROSE)], "doc_id bigint, text string")
     got = sorted(near_duplicates.find_near_duplicates(rows).select("doc_id", "component_id", "kept").collect(), key=str)

@@ -7,14 +7,16 @@ import math
 import re
 from dataclasses import dataclass, field
 
-#: Elements whose content is never text of the page.
-UNSEEN = "script|style|template|noscript|iframe|svg|head|title|textarea|select|object|math"
+#: Elements whose content is never text of the page. Annotations repeat a formula in another notation.
+UNSEEN = "script|style|template|noscript|iframe|svg|head|title|textarea|select|annotation-xml|annotation"
 PARTS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link q ruby rt rp s "
-                   "samp small source span strike strong sub sup time tt u var wbr".split())
+                   "samp small source span strike strong sub sup time tt u var wbr object param "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes if it is still open in the same block.
 CLOSES = {t: frozenset({"p"}) for t in "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()}

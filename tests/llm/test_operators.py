@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm import (byte_pairs, contamination, licences, main_text, near_duplicates, personal_data, quality, shards,
+from paddock.llm import (byte_pairs, contamination, dom, licences, main_text, near_duplicates, personal_data, quality, shards,
                          token_counts, toxicity)
 from paddock.llm.vocabulary import tokenizer_text
 
@@ -235,6 +235,12 @@ def test_main_text(spark):
     assert got == {0: "", 1: "", 2: "Title & more\n\nFirst part, with bold.\n\nSecond part, it is longer."}
 
 
+def test_formulas_and_fallback_texts_belong_to_the_page():
+    page = ("<article><p>Energy is <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding='tex'>E=m</annotation>"
+            "</semantics></math> here.</p><object data=a.pdf><p>The chart shows growth.</p></object></article>")
+    assert [n.text for n in dom.parse(page) if n.text] == ["Energy is E=m here.", "The chart shows growth."]
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).limit(0)
     assert near_duplicates.find_near_duplicates(none).count() == 0

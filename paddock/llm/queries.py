@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import byte_pairs, contamination, licences, main_text, near_duplicates, personal_data, quality, toxicity
+from paddock.llm import (byte_pairs, contamination, licences, main_text, near_duplicates, nearest_vectors, personal_data, quality,
+                         toxicity, vector_codes, whitening)
 from paddock.llm import shards as sharding
 from paddock.llm import token_counts as lengths
 from paddock.llm.labels import held_out
@@ -109,3 +110,26 @@ def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Main text of every web page: page_id, url, text, n_chars."""
     texts = main_text.extract_main_text(read_table(spark, table_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding: query_id, rank, vec_id, score (inner product)."""
+    embeddings = read_table(spark, table_dir, "embeddings")
+    found = nearest_vectors.find_nearest(embeddings, embeddings.where(F.col("vec_id") % 20 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def embedding_codes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every embedding in 16 bytes: vec_id, code, error, label_error (of all with its label), codebooks_sha256."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, table_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = staged(coded, "embedding_codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(books.sha256 if books else None).cast("string").alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The four main whitened components of every embedding, fitted on each different one once."""
+    white = whitening.whiten_vectors(read_table(spark, table_dir, "embeddings").select("vec_id", "embedding"))
+    return white.withColumnRenamed("id", "vec_id")

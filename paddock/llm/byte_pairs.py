@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.results import add_results
-from paddock.llm.vocabulary import REMEMBERED, tokenizer_text
+from paddock.llm.vocabulary import Remembered, tokenizer_text
 
+#: Bytes of what a worker remembers: ids of pieces of text, and of words inside them.
+PIECE_BYTES, WORD_BYTES = 80_000_000, 40_000_000
 #: Unicode's white space; Python's own includes four control characters that are none.
 WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -59,8 +61,8 @@ class BytePairs:
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (a, b) in enumerate(model["merges"]):
             self.merges[ids[a], ids[b]] = (rank, ids[a + b])
-        self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
+        self.pieces = Remembered(self.encode_piece, PIECE_BYTES)
+        self.words = Remembered(lambda w: array("I", self.encode_word(w.encode())).tobytes(), WORD_BYTES)
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one word, merged pair by pair."""
@@ -86,31 +88,18 @@ class BytePairs:
 
     def encode_piece(self, piece: str) -> bytes:
         """Packed ids of text without white space; special tokens inside it keep their own ids."""
+        ids = self.words.__getitem__
         if not any(s in piece for s in self.special):
-            return b"".join(map(self._word_ids, self.word_pattern.findall(_lower(piece))))
+            return b"".join(map(ids, self.word_pattern.findall(_lower(piece))))
         return b"".join(
             array("I", [self.special[part]]).tobytes() if part in self.special
-            else b"".join(map(self._word_ids, self.word_pattern.findall(_lower(part))))
+            else b"".join(map(ids, self.word_pattern.findall(_lower(part))))
             for part in self.special_pattern.split(piece))
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = self.known_words.get(word)
-        if ids is None:
-            if len(self.known_words) >= REMEMBERED:
-                self.known_words.clear()
-            ids = self.known_words[word] = array("I", self.encode_word(word.encode())).tobytes()
-        return ids
-
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, each as an unsigned 32-bit little-endian integer."""
         pieces = WHITE_SPACE.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-        known = self.known
-        if len(known) > REMEMBERED // 2:
-            known.clear()
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = self.encode_piece(piece)
-        return b"".join(map(known.__getitem__, pieces))
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary's strings for packed ids, with a space between them."""
@@ -128,16 +117,23 @@ def _pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def encode_texts(documents: DataFrame, *, text_column: str = "text", tokenizer_path: str | None = None) -> DataFrame:
-    """Add ``token_ids``, the packed ids of each whole text: four bytes each, little-endian. A null text has none."""
+def encode_texts(documents: DataFrame, *, text_column: str = "text", tokenizer_path: str | None = None, decoded: bool = False) -> DataFrame:
+    """Add ``token_ids``, the packed ids of each whole text: four bytes each, little-endian. A null text has none.
+
+    With ``decoded``, the text that the ids decode to is added as well, in the same pass.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer_path))
+    names = ["token_ids", "decoded"] if decoded else ["token_ids"]
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = _pairs(shared.value)
         for texts in batches:
-            yield pa.array((pairs.encode(t.as_py()) if t.is_valid else b"" for t in texts), pa.binary())
+            ids = [pairs.encode(t.as_py()) if t.is_valid else b"" for t in texts]
+            columns = [pa.array(ids, pa.binary()), *([pa.array(map(pairs.decode, ids), pa.string())] if decoded else [])]
+            yield pa.StructArray.from_arrays(columns, names)
 
-    return add_results(documents, F.struct(F.arrow_udf(encode, "binary")(text_column).alias("token_ids")), ["token_ids"])
+    kinds = "token_ids binary, decoded string" if decoded else "token_ids binary"
+    return add_results(documents, F.arrow_udf(encode, kinds)(text_column), names)
 
 
 def decode_ids(rows: DataFrame, *, ids_column: str = "token_ids", tokenizer_path: str | None = None) -> DataFrame:

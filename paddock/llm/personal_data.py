@@ -15,6 +15,7 @@ sixteen vote patterns of each kind.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,10 @@ from paddock.llm.results import add_results
 
 VOTES = ["format", "digits", "gazetteer", "context"]
 CONTEXT_CHARS = 40
-SPAN = "struct<kind: string, start: int, stop: int>"
+#: Matches whose places are added up at once; a text of n of them takes n * PLACED + n^2 / PLACED^2 steps.
+PLACED = 256
+#: In this encoding every character has four bytes, so that cutting out a few takes no search for them.
+WIDE = "UTF-32"
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ KINDS = [
          r"(?<![0-9.])[0-9]{1,3}(?: ?\[?\.\]? ?[0-9]{1,3}){3}(?![0-9.])",
          r"^[0-9.]+$", r"^(?!0|127|2[4-5][0-9])", r"(?i)\bip\b|server|host|address|login"),
     Kind("card", "[0-9]",
-         r"[0-9](?:[ -]?[0-9])++",
+         r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
          r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
          r"^[0-9]{16}$|^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$", r"^(4|5[1-5]|2[2-7]|3[47]|6)", r"(?i)card|visa|credit|pay"),
     Kind("phone", "\\+[0-9]|\\)",
@@ -76,41 +80,70 @@ def is_valid(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it stands in there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cut(wide: Column, start: Column, stop: Column) -> Column:
+    """Characters from start to stop of a text in the wide encoding."""
+    return F.decode(F.substring(wide, 4 * start + 1, 4 * (stop - start)), WIDE)
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Every match with its place in the text, from the lengths of what lies between matches."""
+    """Every match with its place in the text, from the lengths of what lies between matches.
+
+    Places are added up within blocks of matches, from where each block begins.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     gaps = F.split(text, pattern, -1)
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, stop: int, text: string>>").alias("spans"))
+    none = F.array().cast("array<struct<start: int, stop: int, text: string>>")
+
+    def end(at: Column, pair: Column) -> Column:
+        return at + F.length(pair["gap"]) + F.length(pair["text"])
 
     def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        stop = start + F.length(pair["text"])
+        stop = end(done["at"], pair)
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(F.struct(
-            start.alias("start"), stop.alias("stop"), pair["text"].alias("text")))).alias("spans"))
+            (stop - F.length(pair["text"])).alias("start"), stop.alias("stop"), pair["text"].alias("text")))).alias("spans"))
+
+    def placed(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(PLACED)), lambda first: F.slice(pairs, first, PLACED))
+        return _with(blocks, lambda known: F.flatten(F.zip_with(known, begins(known), lambda block, at: F.aggregate(
+            block, F.struct(at.alias("at"), none.alias("spans")), step, lambda r: r["spans"]))))
+
+    def begins(blocks: Column) -> Column:
+        lengths = F.transform(F.slice(blocks, 1, F.size(blocks) - 1), lambda block: F.aggregate(block, F.lit(0), end))
+        return F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("text")))
-    return F.when(F.size(found) == 0, empty["spans"]).otherwise(F.aggregate(pairs, empty, step, lambda r: r["spans"]))
+    return F.when(F.size(found) == 0, none).otherwise(_with(pairs, placed))
 
 
-def _votes(kind: Kind, text: Column, span: Column) -> list[Column]:
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
+def _votes(kind: Kind, wide: Column, span: Column) -> list[Column]:
+    before = _cut(wide, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
     return [span["text"].rlike(kind.format), is_valid(kind.name, span["text"]), span["text"].rlike(kind.gazetteer), before.rlike(kind.context)]
 
 
 def _candidates(text: Column) -> Column:
     """Spans of every kind: certain ones, and others with the votes on them."""
+    none = F.array().cast(f"array<struct<kind: string, start: int, stop: int, certain: boolean, {', '.join(f'{v}: boolean' for v in VOTES)}>>")
+
+    def voted(kind: Kind, pattern: str, certain: bool) -> Column:
+        def each(spans: Column) -> Column:
+            return _with(F.encode(text, WIDE), lambda wide: F.transform(spans, lambda s: _candidate(
+                kind, wide, s, is_valid(kind.name, s["text"]) if certain else F.lit(False))))
+        return _with(_matches(text, pattern), lambda spans: F.when(F.size(spans) > 0, each(spans)).otherwise(none))
+
     def of(kind: Kind) -> Column:
-        certain = F.transform(_matches(text, kind.pattern), lambda s: _candidate(kind, text, s, is_valid(kind.name, s["text"])))
-        further = F.transform(_matches(text, kind.further), lambda s: _candidate(kind, text, s, F.lit(False)))
-        return F.when(text.rlike(kind.hint), F.concat(certain, further))
+        return F.when(text.rlike(kind.hint), F.concat(voted(kind, kind.pattern, True), voted(kind, kind.further, False)))
 
-    none = F.array().cast(f"array<struct<kind: string, start: int, stop: int, certain: boolean, {', '.join(f'{v}: boolean' for v in VOTES)}>>")
     return F.concat(*(F.coalesce(of(kind), none) for kind in KINDS))
 
 
-def _candidate(kind: Kind, text: Column, span: Column, certain: Column) -> Column:
+def _candidate(kind: Kind, wide: Column, span: Column, certain: Column) -> Column:
     return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["stop"].alias("stop"), certain.alias("certain"),
-                    *(v.alias(n) for n, v in zip(VOTES, _votes(kind, text, span), strict=True)))
+                    *(v.alias(n) for n, v in zip(VOTES, _votes(kind, wide, span), strict=True)))
 
 
 def estimate_reliability(patterns: list[tuple[tuple[bool, ...], int]], rounds: int = 50) -> list[float]:
@@ -161,21 +194,30 @@ def find_personal_data(documents: DataFrame, *, text_column: str = "text") -> Da
             verdict = F.when(c["kind"] == kind.name, c["digits"] & (score > 0)).otherwise(verdict)
         return verdict
 
-    def plain(c: Column) -> Column:
-        return F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["stop"].alias("stop"))
+    def places(candidates: Column) -> Column:
+        """Each span as one number: kind, start and stop in bits of their own, in the order of the result."""
+        return F.transform(candidates, lambda c: F.shiftleft(number[c["kind"]], 60) + F.shiftleft(c["start"].cast("bigint"), 30) + c["stop"])
+
+    def spans(found: Column) -> Column:
+        return F.transform(F.array_sort(found), lambda p: F.struct(
+            names[F.shiftright(p, 60).cast("int")].alias("kind"), start(p).alias("start"), p.bitwiseAND(2**30 - 1).cast("int").alias("stop")))
 
-    order = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k.name, i)))
+    def start(place: Column) -> Column:
+        return F.shiftright(place, 30).bitwiseAND(2**30 - 1).cast("int")
 
-    def ordered(spans: Column) -> Column:
-        keyed = F.transform(spans, lambda s: F.struct(order[s["kind"]].alias("o"), s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind")))
-        return F.transform(F.array_sort(F.array_distinct(keyed)), plain)
+    def apart(place: Column, certain: Column) -> Column:
+        """Whether a span overlaps no certain one of its kind."""
+        return ~F.exists(certain, lambda b: (F.shiftright(b, 60) == F.shiftright(place, 60)) & (start(b) < place.bitwiseAND(2**30 - 1))
+                         & (start(place) < b.bitwiseAND(2**30 - 1)))
 
+    number = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k.name, i))).cast("map<string, bigint>")
+    names = F.array(*(F.lit(k.name) for k in KINDS))
     rows = documents.withColumn("_candidates", _candidates(text))
-    certain = F.filter("_candidates", lambda c: c["certain"])
-    more = F.filter("_candidates", lambda c: ~c["certain"] & accepts(c) & ~F.exists(
-        certain, lambda b: (b["kind"] == c["kind"]) & (b["start"] < c["stop"]) & (c["start"] < b["stop"])))
-    result = F.struct(ordered(certain).alias("certain_spans"), ordered(F.concat(certain, more)).alias("spans"))
-    return add_results(rows, result, ["certain_spans", "spans"]).drop("_candidates")
+    rows = rows.withColumn("_certain", places(F.filter("_candidates", lambda c: c["certain"])))
+    more = F.array_except(places(F.filter("_candidates", lambda c: ~c["certain"] & accepts(c))), "_certain")
+    more = F.filter(more, lambda p: apart(p, F.col("_certain")))
+    result = F.struct(spans(F.col("_certain")).alias("certain_spans"), spans(F.concat("_certain", more)).alias("spans"))
+    return add_results(rows, result, ["certain_spans", "spans"]).drop("_candidates", "_certain")
 
 
 def span_list(spans: Column) -> Column:
@@ -188,12 +230,16 @@ def mask_personal_data(documents: DataFrame, *, text_column: str = "text") -> Da
     found = find_personal_data(documents, text_column=text_column)
     text = F.col(text_column)
     by_place = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<from: int, start: int, kind: string>>").alias("cuts"))
 
     def step(done: Column, s: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] >= done["at"], F.struct(s["stop"].alias("at"), F.concat(done["text"], kept, F.lit("<"), s["kind"], F.lit(">")).alias("text"))).otherwise(
-            F.struct(F.greatest(done["at"], s["stop"]).alias("at"), done["text"].alias("text")))
+        """Cut out the span and note where the text before it begins, unless an earlier span reaches into it."""
+        cut = F.array(F.struct(done["at"].alias("from"), s["start"].alias("start"), s["kind"].alias("kind")))
+        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.when(s["start"] >= done["at"], F.concat(done["cuts"], cut)).otherwise(done["cuts"]).alias("cuts"))
+
+    def masked(cut: Column) -> Column:
+        return _with(F.encode(text, WIDE), lambda wide: F.concat(
+            F.array_join(F.transform(cut["cuts"], lambda c: F.concat(_cut(wide, c["from"], c["start"]), F.lit("<"), c["kind"], F.lit(">"))), ""),
+            _cut(wide, cut["at"], F.length(text))))
 
-    masked = F.aggregate(by_place, start, step, lambda r: F.concat(r["text"], F.substring(text, r["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("spans") > 0, masked).otherwise(text)).select(*documents.columns)
+    return found.withColumn(text_column, F.when(F.size("spans") > 0, _with(F.aggregate(by_place, first, step), masked)).otherwise(text)).select(*documents.columns)

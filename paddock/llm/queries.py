@@ -41,7 +41,7 @@ def token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them: doc_id, n_tokens, ids_sha256, decoded_sha256."""
     documents = read_table(spark, table_dir, "documents").select("doc_id", "text")
-    done = byte_pairs.decode_ids(byte_pairs.encode_texts(documents))
+    done = byte_pairs.encode_texts(documents, decoded=True)
     return done.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paddock.llm.results import add_results
-from paddock.llm.vocabulary import REMEMBERED, tokenizer_text
+from paddock.llm.vocabulary import ENTRY_BYTES, tokenizer_text
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
 #: A boundary this close to a chunk's end may depend on what follows; longer than any special token or contraction.
 MARGIN_CHARS = 32
 BATCH_PIECES = 4096
+#: Bytes of the pieces whose number of tokens a worker remembers.
+PIECE_BYTES = 150_000_000
 PIECE = re.compile(r"\S+")
 
 
@@ -47,6 +49,7 @@ class TokenCounter:
         spaced = any(any(c.isspace() for c in t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.apart = bool(split) and "".join(p for p, _ in split) == "abc" and not spaced
         self.known: dict[str, int] = {}
+        self.used = 0
 
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
@@ -60,9 +63,10 @@ class TokenCounter:
         """Tokens of each piece of text without white space."""
         known = self.known
         new = list({p for p in pieces if p not in known})
-        if len(known) + len(new) > REMEMBERED:
+        if self.used > PIECE_BYTES:
             known.clear()
-            new = list(set(pieces))
+            self.used, new = 0, list(set(pieces))
+        self.used += sum(ENTRY_BYTES + 4 * len(p) for p in new)
         for i in range(0, len(new), BATCH_PIECES):
             part = new[i:i + BATCH_PIECES]
             ends = np.cumsum([len(p) + 1 for p in part])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.results import add_results
 from paddock.llm.staging import staged
+from paddock.llm.vocabulary import Remembered
 from paddock.llm.words import blocks
 
 #: Letters that a character may stand for.
@@ -39,7 +40,8 @@ LABELLED_TEXTS = 20_000
 BEGINNINGS = (4, 5, 6)
 #: Lengths of the words looked for among letters that stand apart.
 INNER_LETTERS = range(4, 16)
-REMEMBERED = 800_000
+#: Bytes of the pieces whose best sign a worker remembers.
+PIECE_BYTES = 150_000_000
 
 LETTERS = np.zeros(256, np.int32)
 LETTERS[97:123] = LETTERS[65:91] = np.arange(1, 27)
@@ -223,20 +225,14 @@ class Scorer:
     def __init__(self, letters: np.ndarray, lexicon: dict[str, float]):
         self.restorer, self.lexicon = Restorer(letters), lexicon
         self.base = 0.2 * lexicon.get("", 0.0)
-        self.known: dict[str, str] = {}
+        self.known = Remembered(lambda piece: self._best(self.restorer.words(piece)), PIECE_BYTES)
 
     def _best(self, words: Iterable[str]) -> str:
         return max((s for w in words for s in signs(w) if s in self.lexicon), key=self.lexicon.__getitem__, default="")
 
     def score(self, text: str) -> float:
         """Chance that a text is toxic, taking its signs as independent."""
-        pieces, known = set(text.split()), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for p in pieces:
-            if p not in known:
-                known[p] = self._best(self.restorer.words(p))
-        found = set(map(known.__getitem__, pieces))
+        found = set(map(self.known.__getitem__, set(text.split())))
         found.update(self._best([*t.split(), *inner_words(t)]) for t in self.restorer.spaced_texts(text))
         clean = 1 - self.base
         for sign in found - {""}:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paddock.llm import (byte_pairs, contamination, dom, licences, main_text, near_duplicates, personal_data, quality, shards,
-                         token_counts, toxicity)
+                         token_counts, toxicity, vocabulary)
 from paddock.llm.vocabulary import tokenizer_text
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -144,6 +144,15 @@ def test_tokens_equal_the_library(spark):
     for i, made in enumerate(want):
         assert np.frombuffer(done[i]["token_ids"], "<u4").tolist() == made.ids
         assert done[i]["decoded"] == library.decode(made.ids, skip_special_tokens=False)
+    assert {r["doc_id"]: r for r in byte_pairs.encode_texts(table(spark, texts), decoded=True).collect()} == done
+
+
+def test_remembered_results_take_bounded_memory():
+    asked = []
+    known = vocabulary.Remembered(lambda t: asked.append(t) or len(t), budget=20 * vocabulary.ENTRY_BYTES)
+    for i in range(200):
+        assert known["often"] == 5 and known[f"word {i}"] == len(f"word {i}") and known["long " * 50] == 250
+    assert asked.count("often") == 1 and len(known) + len(known.older) <= 24
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -177,6 +186,37 @@ def test_personal_data(spark):
     assert masked[3] == "é pay <card> or call <phone>" and masked[0] is None and masked[4] == texts[4]
 
 
+def plain_spans(text):
+    """Certain personal data by the same rules, match by match."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+
+    def luhn(number):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+        return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    return ",".join(f"{k}:{m.start()}:{m.end()}" for k, p, good in rules for m in re.finditer(p, text or "") if good(m.group()))
+
+
+def test_certain_personal_data_equal_plain_search(spark):
+    # Numbers and addresses at random, made up for the test.
+    random = np.random.default_rng(3)
+    parts = ["4111 1111 1111 1111", "4111111111111112", "378282246310005", "10.1.2.3", "300.1.2.3", "1.2.3.4.5.6.7.8", "+1 (555) 123-4567", "+49 30", "a@b.co",
+             "x@y", "12", "7", "é", " ", "-", ",", " ", ".", "\n", "word"]
+    texts = [None, "", *("".join(random.choice(parts, n)) for n in (5, 9, 30, 90, 300, 1500, 6000) for _ in range(12))]
+    found = personal_data.find_personal_data(table(spark, texts)).select("doc_id", personal_data.span_list(F.col("certain_spans")).alias("s"))
+    assert {r["doc_id"]: r["s"] for r in found.collect()} == dict(enumerate(map(plain_spans, texts)))
+
+
+def test_personal_data_in_a_long_text_of_numbers(spark):
+    text = ",".join(f"{i % 90 + 10}" for i in range(250_000)) + ", 10.1.2.3" * 3000
+    masked = personal_data.mask_personal_data(table(spark, [text])).first()["text"]
+    assert masked == text.replace("10.1.2.3", "<ip>")
+
+
 def test_licences(spark):
     texts = [None, "", "All rights reserved", f"{PROSE}\nThis work is LICENSED under the GNU General Public License, version 3.", "all the reserved rights"]
     got = {r["doc_id"]: [(x["line"], x["licence"]) for x in r["licences"]] for r in licences.find_licences(table(spark, texts)).collect()}

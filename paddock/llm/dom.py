@@ -8,9 +8,12 @@ import re
 from dataclasses import dataclass, field
 
 #: Elements whose content is never text of the page. Annotations repeat a formula in another notation.
-UNSEEN = "script|style|template|noscript|iframe|svg|head|title|textarea|select|annotation-xml|annotation"
+UNSEEN = "script|style|template|iframe|svg|title|textarea|select|annotation-xml|annotation"
+#: The rest of a tag. Quotes count only where a value begins; a stray one is part of a name.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 PARTS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation(?:-xml)?)\b{ATTRIBUTES}(?<=/)>|<({UNSEEN})\b{ATTRIBUTES}>.*?(?:</\1\s*>|(?=<body\b)|\Z)|"
+    rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link q ruby rt rp s "
@@ -23,7 +26,7 @@ CLOSES = {t: frozenset({"p"}) for t in "address article aside blockquote details
 CLOSES |= {"li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}), "option": frozenset({"option"}),
            "tr": frozenset({"tr", "td", "th", "p"}), "td": frozenset({"td", "th", "p"}), "th": frozenset({"td", "th", "p"})}
 CONTENT_TAGS = frozenset("article main p h1 h2 h3 h4 blockquote pre".split())
-OTHER_TAGS = frozenset("nav footer aside form header button menu dialog fieldset".split())
+OTHER_TAGS = frozenset("nav footer aside form header button menu dialog fieldset noscript".split())
 CONTENT_NAMES = re.compile(r"article|content|post|entry|story|main|body|text|page", re.IGNORECASE)
 OTHER_NAMES = re.compile(r"(?:^|[\s_-])ads?(?:$|[\s_-])|advert|sponsor|promo|banner|nav|menu|foot|head(?:er)?(?:$|[\s_-])|side|comment|reply|respon|cookie|consent|notice|"
                          r"alert|popup|modal|related|recommend|share|social|subscri|newsletter|login|form|widget|breadcrumb|copyright|meta|tags", re.IGNORECASE)
@@ -85,7 +88,7 @@ def parse(page: str) -> list[Node]:
             here = nodes[up].parent if up > 0 else here
             links = 0
             continue
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             continue
         while here > 0 and nodes[here].tag in CLOSES.get(tag, ()):
             here = nodes[here].parent

@@ -13,7 +13,7 @@ LISTS = ['<nav><ul>{}</ul></nav>', '<div class="menu"><ul>{}</ul></div>', '<ul i
          '<aside class="related"><ul>{}</ul></aside>', '<div class="share-buttons"><ul>{}</ul></div>', '<footer><ul>{}</ul></footer>']
 ASIDES = ['<header><div>{}</div></header>', '<div class="ad">{}</div>', '<div class="advert-top"><p>{}</p></div>', '<aside>{}</aside>', '<aside class="sidebar"><p>{}</p></aside>',
           '<div class="cookie-notice"><p>{}</p></div>', '<footer>{}</footer>', '<footer><p>{}</p></footer>', '<form action="/s"><p>{}</p></form>',
-          '<div id="sidebar"><p>{}</p></div>', '<div class="promo banner">{}</div>', '<div role="alert">{}</div>', '<div class="newsletter"><p>{}</p></div>', '<div id="header">{}</div>']
+          '<noscript>{}</noscript>', '<noscript><div><p>{}</p></div></noscript>', '<div id="sidebar"><p>{}</p></div>', '<div class="promo banner">{}</div>', '<div role="alert">{}</div>', '<div class="newsletter"><p>{}</p></div>', '<div id="header">{}</div>']
 COMMENTS = ['<section class="comments">{}</section>', '<div id="comments">{}</div>', '<div class="reader-comments">{}</div>', '<ol class="comment-list">{}</ol>']
 
 
@@ -26,7 +26,7 @@ def _article(chance: random.Random) -> str:
     parts = [f"<h1>{_prose(chance, 3, 12)}</h1>"] if chance.random() < 0.8 else []
     for _ in range(chance.randint(1, 12)):
         text = _prose(chance, *chance.choice([(1, 6), (10, 60), (40, 150)]))
-        parts.append(chance.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<h2>{}</h2>", "<blockquote><p>{}</p></blockquote>", "<ul><li>{}</li></ul>", "<pre>{}</pre>", "<div>{}</div>",
+        parts.append(chance.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<h2>{}</h2>", "<blockquote><p>{}</p></blockquote>", "<ul><li>{}</li></ul>", "<pre>{}</pre>", "<div>{}</div>", "<noscript><p>{}</p></noscript>",
                                                         "<p><a href='/x'>{}</a></p>", "<table><tr><td>{}</td></tr></table>"]).format(text))
     return "".join(parts)
 

@@ -281,6 +281,17 @@ def test_formulas_and_fallback_texts_belong_to_the_page():
     assert [n.text for n in dom.parse(page) if n.text] == ["Energy is E=m here.", "The chart shows growth."]
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Name</title><meta charset=utf-8><p>First.</p><p>Second.</p>",
+    "<p>First.</p><svg width=1 /><p>Second.</p>",
+    "<p>First.</p><svg><title>no</title><path d='M0' /></svg><p>Second.</p>",
+    """<p class="a"">First.</p><p title='it"s' class=b'>Second.</p>""",
+    "<p>First.</p><noscript><p>Second.</p></noscript>",
+    "<p>First.<p data-x='a > b'>Second.<!-- no -->"])
+def test_tags_as_browsers_read_them(page):
+    assert [n.text for n in dom.parse(page) if n.text] == ["First.", "Second."]
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).limit(0)
     assert near_duplicates.find_near_duplicates(none).count() == 0

@@ -7,19 +7,22 @@ horses never changes them.
 Pairing a start with earlier starts of the same horse is an as-of join. Two
 plans are used:
 
-* unlimited depth: an equi-join on ``horse_id`` with a strict date residual.
-  Its output is quadratic in a horse's career by definition; the join is a
-  plain shuffle join, so adaptive execution can split a skewed horse.
+* unlimited depth: an equi-join on ``horse_id`` with a strict date residual,
+  whose output is quadratic in a horse's career by definition. Both sides read
+  one exchange by horse, which also serves the numbering of the pairs.
 * bounded depth: the starts of each horse-day are gathered into one row and a
   bounded row frame over the horse's days collects the previous ``depth``
   days. Because every day holds at least one start, the ``depth`` latest
   earlier starts always lie in those days. This is linear in the career and
   never materialises the quadratic pair set.
+
+``latest_starts_before`` does the same for entries of another table, such as
+race cards, which only carry a horse and a date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .races import RESULT_COLUMNS, distinct_results, race_dates, race_headers
@@ -82,19 +85,13 @@ def recency_rank(result: DataFrame, info: DataFrame, n: int | None = None) -> Da
     return out.select("horse_id", "race_id", "race_date", "recency")
 
 
-def _entry_key() -> list:
-    """Columns that identify one distinct runner row."""
-    return [F.col("race_id"), F.col("umaban"), F.col("horse_id"),
-            F.xxhash64(*[F.col(c) for c in RESULT_COLUMNS]).alias("_row")]
-
-
 def as_of_pairs(starts: DataFrame, past_cols: list[str], depth: int | None = None,
                 forward: bool = False, date_col: str = "race_date",
-                keep_unpaired: bool = False) -> DataFrame:
+                keep_unpaired: bool = False, entry_cols: list[str] | None = None) -> DataFrame:
     """Pair every start with other starts of its horse on strictly earlier dates.
 
     ``starts`` needs ``horse_id``, ``race_id``, ``umaban`` and ``date_col``.
-    Output: the entry's columns (all columns of ``starts``), ``past_<c>`` for
+    Output: the entry's columns (all columns of ``starts`` unless ``entry_cols`` names some), ``past_<c>`` for
     each name in ``past_cols`` and ``past_race_num`` (1 = nearest). Earlier
     starts are ordered by date descending, race_id descending, umaban
     ascending; with ``forward=True`` later starts are paired instead, ordered
@@ -102,15 +99,15 @@ def as_of_pairs(starts: DataFrame, past_cols: list[str], depth: int | None = Non
     With a ``depth`` and ``keep_unpaired=True`` an entry without such a start
     keeps one row with NULL ``past_*`` columns.
     """
-    entry_cols = starts.columns
+    entry_cols = entry_cols or starts.columns
     sign = 1 if forward else -1
-    key = [c for c in ("race_id", "umaban") if c not in past_cols]
     payload = list(dict.fromkeys(["race_id", "umaban", date_col] + list(past_cols)))
+    row = F.xxhash64(*starts.columns) if depth is not None else F.col("_row")
     order_key = F.struct(
         (F.lit(sign) * F.datediff(F.col(date_col), _epoch())).alias("_k1"),
         (F.lit(sign) * F.col("race_id")).alias("_k2"),
         F.col("umaban").alias("_k3"),
-        F.xxhash64(*[F.col(c) for c in entry_cols]).alias("_k4"),
+        row.alias("_k4"),
         *[F.col(c).alias(f"past_{c}") for c in payload],
     )
     if depth is not None:
@@ -130,19 +127,45 @@ def as_of_pairs(starts: DataFrame, past_cols: list[str], depth: int | None = Non
                           "past_race_num")
     # One exchange by horse serves both sides of the join (reused, so the starts are
     # computed once) and already clusters the per-entry window after it.
-    starts = starts.repartition("horse_id")
-    e = starts.alias("e")
+    starts = starts.withColumn("_row", F.xxhash64(*starts.columns)).repartition("horse_id")
+    e = starts.select("_row", *entry_cols).alias("e")
     p = starts.select("horse_id", order_key.alias("_p"), F.col(date_col).alias("_pd")).alias("p")
     cond = [F.col("e.horse_id") == F.col("p.horse_id"),
             (F.col("p._pd") > F.col(f"e.{date_col}")) if forward else (F.col("p._pd") < F.col(f"e.{date_col}"))]
-    joined = e.join(p, cond).select(*[F.col(f"e.{c}") for c in entry_cols], F.col("p._p").alias("_p"))
-    ew = Window.partitionBy(*[F.col(c) for c in ("race_id", "umaban", "horse_id")],
-                            F.xxhash64(*[F.col(c) for c in entry_cols])).orderBy("_p")
+    joined = e.join(p, cond).select("_row", *[F.col(f"e.{c}") for c in entry_cols], F.col("_p").alias("_p"))
+    ew = Window.partitionBy("horse_id", "race_id", "umaban", "_row").orderBy("_p")
     out = joined.withColumn("past_race_num", F.row_number().over(ew).cast("bigint"))
     return out.select(*entry_cols, *[F.col(f"_p.past_{c}").alias(f"past_{c}") for c in payload],
                       "past_race_num")
 
 
+def latest_starts_before(entries: DataFrame, date_col: str, starts: DataFrame, depth: int) -> DataFrame:
+    """Add to each entry its horse's ``depth`` latest starts on days strictly before the entry's own date.
+
+    ``entries`` has ``horse_id`` and ``date_col``; ``starts`` has ``horse_id``, ``race_date``, ``race_id``, ``umaban``
+    and any others. Each pair has the entry's columns, the start as the struct ``past`` and ``past_race_num``
+    (1 = latest); both are NULL in the one row of an entry without such a start. Starts are ordered by date descending,
+    race_id descending, umaban ascending.
+
+    Each race day of a horse carries its latest starts up to then, and an entry takes those of the last
+    day before its own: one pass over each horse's days, without a join.
+    """
+    order = F.struct((-F.datediff("race_date", _epoch())).alias("k1"), (-F.col("race_id")).alias("k2"), F.col("umaban").alias("k3"),
+                     F.struct(*starts.columns).alias("past"))
+    wanted = entries.select("horse_id").where(F.col("horse_id").isNotNull()).dropDuplicates()
+    days = starts.join(wanted, "horse_id", "left_semi").groupBy("horse_id", F.col("race_date").alias("_day")).agg(F.collect_list(order).alias("_starts"))
+    lately = Window.partitionBy("horse_id").orderBy("_day").rowsBetween(1 - depth, 0)
+    latest = F.slice(F.array_sort(F.flatten(F.collect_list("_starts").over(lately))), 1, depth)
+    days = days.select("horse_id", "_day", F.lit(True).alias("_run"), latest.alias("_latest"), F.lit(None).alias("_entry"))
+    asked = entries.select("horse_id", F.col(date_col).alias("_day"), F.lit(False).alias("_run"), F.lit(None).alias("_latest"),
+                           F.struct(*entries.columns).alias("_entry"))
+    # On its own day an entry comes before the horse's starts.
+    before = Window.partitionBy("horse_id").orderBy("_day", "_run").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.unionByName(asked).withColumn("_latest", F.last("_latest", ignorenulls=True).over(before)).where(~F.col("_run"))
+    found = known.select("_entry.*", F.posexplode_outer("_latest").alias("_n", "_start"))
+    return found.select(*entries.columns, F.col("_start.past").alias("past"), (F.col("_n") + 1).cast("bigint").alias("past_race_num"))
+
+
 def past_start_pairs(result: DataFrame, info: DataFrame, depth: int | None = None) -> DataFrame:
     """Each start with every strictly earlier start of its horse, newest first."""
     s = dated_starts(result, info, gaps=False)
@@ -240,19 +263,18 @@ def build_history_pairs(result: DataFrame, info: DataFrame, depth: int | None =
     return pairs.select(*cols)
 
 
-def sorted_history(pairs: DataFrame) -> DataFrame:
-    """History pairs in export order: entry race, runner number, past date descending.
+def write_history_pairs(pairs: DataFrame, race_ids: DataFrame, path: str) -> str:
+    """Write the pairs table in export order as Parquet and return the path.
 
-    A range partitioning on the sort keys spreads the sort over all tasks; the
-    files written from it are globally ordered by part number.
+    The order is by entry race, runner number and past date descending. Files hold ranges of entry races, in the order of
+    their names; the ranges are read off the small table of ``race_ids``, so that the pairs are worked out once.
     """
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / parts for i in range(1, parts)]
+    bounds = race_ids.agg(F.percentile_approx("race_id", shares, 10 * parts)).first()[0] if shares else None
+    part = F.size(F.filter(F.lit(sorted(set(bounds))), lambda b: b <= F.col("pred_race_id"))) if bounds else F.lit(0)
     keys = [F.col("pred_race_id"), F.col("pred_umaban"), F.desc("past_race_date"), F.col("past_race_num")]
-    return pairs.repartitionByRange("pred_race_id", "pred_umaban").sortWithinPartitions(*keys)
-
-
-def write_history_pairs(pairs: DataFrame, path: str) -> str:
-    """Write the pairs table in export order as Parquet and return the path."""
-    sorted_history(pairs).write.mode("overwrite").parquet(path)
+    pairs.repartitionById(parts, part).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
     return path
 
 

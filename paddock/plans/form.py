@@ -187,7 +187,7 @@ def build_history_pairs(spark: SparkSession, table_dir: str, out_dir: str | None
     """The 45-column training history table, written in export order."""
     r, i = _tables(spark, table_dir, "race_result", "race_info")
     target = out_dir or new_run_dir(spark, "history_pairs")
-    return spark.read.parquet(history.write_history_pairs(history.build_history_pairs(r, i), f"{target}/pairs"))
+    return spark.read.parquet(history.write_history_pairs(history.build_history_pairs(r, i), i, f"{target}/pairs"))
 
 
 BUILD_HISTORY_PAIRS_SQL = f"""

@@ -26,12 +26,12 @@ def _double_array(values: list[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def latest_model_rows(outputs: DataFrame) -> DataFrame:
-    """The latest distinct model row of each ``(race_id, umaban)``."""
-    cols = [c for c in outputs.columns if c not in ("race_id", "umaban")]
-    agg = outputs.groupBy("race_id", "umaban").agg(
+def latest_model_rows(outputs: DataFrame, by: str = "umaban") -> DataFrame:
+    """The latest model row of each runner number of a race, or of each horse with ``by="horse_id"``."""
+    cols = [c for c in outputs.columns if c not in ("race_id", by)]
+    agg = outputs.groupBy("race_id", by).agg(
         F.max_by(F.struct(*cols), F.struct("scored_at", F.xxhash64(*cols))).alias("_m"))
-    return agg.select("race_id", "umaban", "_m.*")
+    return agg.select("race_id", by, "_m.*")
 
 
 def scoring_snapshots(snaps: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -23,12 +23,12 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 REPEAT_WINDOW = 5
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
-#: Suspect when high: numerator, denominator, and the least distance from the median at which a value is out of the ordinary.
+#: Suspect when high: numerator, denominator, and a distance from the median that is always ordinary.
 RATIOS = {
-    "symbol_share": ("n_symbols", "word_chars", 0.05),
-    "duplicate_line_share": ("n_dup_lines", "n_words", 0.1),
-    "repeat_share": ("n_repeat_words", "n_words", 0.2),
-    "word_length": ("word_chars", "n_words", 8.0),
+    "symbol_share": ("n_symbols", "word_chars", 0.02),
+    "duplicate_line_share": ("n_dup_lines", "n_words", 0.05),
+    "repeat_share": ("n_repeat_words", "n_words", 0.05),
+    "word_length": ("word_chars", "n_words", 1.0),
 }
 #: Up to this many groups, their limits are sent to every task instead of joined by a shuffle.
 SENT_GROUPS = 100_000
@@ -91,12 +91,12 @@ def _group(columns: list[str]) -> Column:
     return F.concat_ws("|", F.lit(""), *(F.coalesce(F.hex(F.col(c).cast("string")), F.lit("-")) for c in columns))
 
 
-def learn_limits(measured: DataFrame, *, group_columns: list[str], least: int = 1000, spread: float = 8.0) -> DataFrame:
+def learn_limits(measured: DataFrame, *, group_columns: list[str], least: int = 1000, spread: float = 6.0) -> DataFrame:
     """The highest ordinary value of each ratio, for each combination of ``group_columns``.
 
     The limit is the median plus ``spread`` times the distance from there to the
-    upper quartile, and at least the median plus the ratio's distance in
-    ``RATIOS``. A combination of fewer than ``least`` documents uses the merged
+    value that nine documents of ten keep to. The small distances in ``RATIOS`` only
+    stop a group of nearly equal documents from rejecting its slightest exceptions. A combination of fewer than ``least`` documents uses the merged
     sketch of all that agree in all but its last column, and so on up to the
     whole table. Result: ``group`` and a column for each ratio.
     """
@@ -111,7 +111,7 @@ def learn_limits(measured: DataFrame, *, group_columns: list[str], least: int =
         found = found.select(*(f"group{i}" for i in range(depth + 1)), "n", *names)
 
     def limit(name: str) -> Column:
-        middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75))
+        middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.9))
         return (middle + F.greatest(spread * (upper - middle), F.lit(RATIOS[name][2]))).alias(name)
 
     return found.select(F.col(f"group{depth}").alias("group"), *map(limit, names))

@@ -46,10 +46,12 @@ def components(texts):
     return root
 
 
-@pytest.mark.parametrize("part", [near_duplicates.PART_SHINGLES, 300])
-def test_near_duplicates_equal_comparison_of_all_pairs(spark, monkeypatch, part):
-    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part)
-    monkeypatch.setattr(near_duplicates, "NODE_SETS", 400 if part > 300 else 4)
+@pytest.mark.parametrize(("shingles_a_part", "sets_a_part", "sets_a_node"), [
+    (near_duplicates.PART_SHINGLES, near_duplicates.PART_SETS, near_duplicates.NODE_SETS), (300, 5_000, 4), (1_000_000, 3, 4)])
+def test_near_duplicates_equal_comparison_of_all_pairs(spark, monkeypatch, shingles_a_part, sets_a_part, sets_a_node):
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", shingles_a_part)
+    monkeypatch.setattr(near_duplicates, "PART_SETS", sets_a_part)
+    monkeypatch.setattr(near_duplicates, "NODE_SETS", sets_a_node)
     chain = [" ".join(WORDS[i:i + 100]) for i in range(0, 60, 6)]
     edited = [" ".join("edit" if k == 7 * i % 90 else w for k, w in enumerate(WORDS[200:300])) for i in range(12)]
     texts = ODD + chain + edited + [" ".join(WORDS[300:380])]
@@ -133,6 +135,17 @@ def test_symbols_fail_only_where_unusual(spark):
     assert [r["doc_id"] for r in judged.where("not ordinary").collect()] == [7]
 
 
+def test_limits_follow_each_group(spark):
+    # Made-up measures: one source writes long words throughout, the other short ones.
+    rows = [(s, 100, 100 * (n + i % 3), 0, 0, i % 4) for s, n in (("long", 12), ("short", 4)) for i in range(60)]
+    odd = [("long", 100, 1400, 0, 0, 0), ("short", 100, 2200, 0, 0, 0), ("short", 100, 500, 0, 0, 60), ("long", 100, 1400, 300, 0, 0)]
+    measured = spark.createDataFrame(rows + odd, ["source", *quality.MEASURES])
+    limits = quality.learn_limits(measured, group_columns=["source"], least=10)
+    found = quality.judge(measured, limits, group_columns=["source"])
+    rejected = sorted(tuple(r)[:6] for r in found.where("not ordinary").collect())
+    assert rejected == sorted(odd[1:])
+
+
 def test_tokens_equal_the_library(spark):
     definition = tokenizer_text(None)
     library = Tokenizer.from_str(definition)

@@ -6,8 +6,8 @@ A node with many sets branches again by two further tokens, until all are small;
 a small one is compared exhaustively, token by token. Sets of similarity 0.75
 agree on three tokens of four. However deep the trees are, two thirds of them
 keep such a pair together, so all twelve miss it about once in 500,000 times. Only
-sets that agree on 20 of all 48 tokens are compared in full; of pairs at that
-similarity, fewer than one in a million do not.
+sets that agree on half of all tokens are compared in full, which about one pair
+in 19,000 at that similarity does not.
 
 What agrees forms candidate groups. The texts of each group then meet in one
 task, which takes their full sets and keeps the links that hold exactly. A group
@@ -39,10 +39,6 @@ TOKENS = 48
 NODE_SETS = 400
 #: Shingles of candidates that meet in one task.
 PART_SHINGLES = 1_000_000
-#: Sets of candidates that meet in one task; each is compared with all others there.
-PART_SETS = 5_000
-#: Of ``TOKENS``, on how many two sets agree at least to be compared in full.
-ALIKE_TOKENS = 20
 #: Up to this many candidates, their ids go to where the texts are; of more, both are exchanged.
 SENT_SETS = 1_000_000
 FACTORS = np.random.default_rng(75).integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,11 +137,11 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
 
 
 def _agreeing(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (tokens == others).sum(axis=-1) >= ALIKE_TOKENS
+    return (tokens == others).sum(axis=-1) * 2 >= TOKENS
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each node, join every set that agrees with another on ``ALIKE_TOKENS`` to the best connected one of them."""
+    """Within each node, join every set that agrees with another on half of their tokens to the best connected one of them."""
     a: list[int] = []
     b: list[int] = []
     for group in _groups(batches, ["node"]):
@@ -207,11 +203,6 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[root])], ["a", "b"])
 
 
-def _parts() -> Column:
-    """Into how many parts a group of sets is cut, so that each fits a task by its shingles and by its sets."""
-    return F.ceil(F.greatest(F.sum("size") / PART_SHINGLES, F.count("*") / PART_SETS)).cast("int")
-
-
 def _meet(members: DataFrame, guests: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the members of each part of a candidate group with each other and with the group's guests."""
     rows = staged(members.unionByName(guests), "meetings")
@@ -226,7 +217,7 @@ def _confirmed(links: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
     degree = links.groupBy(F.col("b").alias("id")).agg(F.count("*").alias("degree"))
     groups = staged(groups.join(sets.select("id", "size"), "id").join(degree, "id", "left"), "candidates")
     totals = groups.groupBy("candidate").agg(
-        _parts().alias("parts"),
+        F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"),
         F.max_by("id", F.struct(F.coalesce("degree", F.lit(0)), "id")).alias("guest"))
     groups = staged(groups.join(totals, "candidate").select(
         "candidate", "id", "parts", "guest", "size", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")), "candidates")
@@ -242,7 +233,7 @@ def _confirmed(links: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
     reached = staged(large.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")), "reached")
     main = reached.where("id = guest").select("candidate", F.col("component").alias("main"))
     alone = reached.join(main, "candidate").where("component <> main")
-    visits = alone.groupBy("candidate").agg(_parts().alias("visits"))
+    visits = alone.groupBy("candidate").agg(F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("visits"))
     visit = F.pmod(F.xxhash64("id", F.lit(1)), F.col("visits")).cast("int").alias("visit")
     visitors = alone.join(visits, "candidate").select("candidate", "id", all_parts, visit)
     hosts = large.join(visits, "candidate").select(

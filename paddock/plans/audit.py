@@ -1,12 +1,15 @@
-"""Audit of the stored races before training."""
+"""Audit of the stored races: before training, and against the pages that they came from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import corrections
 from ..operators.races import distinct_results
 from ..session import new_run_dir, read_table
+from ..sources import pages
+from .ingest import parsed_latest_pages, staged
 
 TABLES = ["race_info", "race_result", "race_pay"]
 
@@ -67,3 +70,19 @@ UNION ALL SELECT DISTINCT race_id, 'winner' FROM (
     (SELECT DISTINCT race_id, horse_1 AS n FROM p WHERE indicator = 'tan') b USING (race_id, n) WHERE a.n IS NULL OR b.n IS NULL)
   WHERE race_id IN (SELECT race_id FROM r) AND race_id IN (SELECT race_id FROM p)
 """
+
+
+def verify_stored_races(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many runners and payouts of each stored race differ from its newest saved page.
+
+    The differing values are written under ``runners``, with their stored and page versions, and under ``payouts``.
+    """
+    run = out_dir or new_run_dir(spark, "race_corrections")
+    parsed = staged(pages.accepted_national(parsed_latest_pages(spark, table_dir)), f"{run}/parsed")
+    stored, page = read_table(spark, table_dir, "race_result"), pages.race_result_rows(parsed)
+    runners = staged(corrections.runner_versions(stored, page), f"{run}/compared")
+    payouts = staged(corrections.payout_versions(read_table(spark, table_dir, "race_pay"), pages.pay_lines(parsed)), f"{run}/compared")
+    races = staged(corrections.race_differences(runners, payouts), f"{run}/races")
+    corrections.differing_values(runners.join(races, "race_id", "left_semi"), stored, page).write.parquet(f"{run}/runners")
+    payouts.join(races, "race_id", "left_semi").write.parquet(f"{run}/payouts")
+    return races

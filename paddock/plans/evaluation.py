@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, sampling
+from ..operators import calibration, metrics, sampling
 from ..operators.history import dated_starts
 from ..operators.races import RESULT_COLUMNS, starts
-from ..session import read_table
+from ..session import new_run_dir, read_table
+from .ingest import staged
 
 
 def _scored(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -164,3 +165,18 @@ SELECT race_id, umaban, horse_id, (kinryo - mk) / nullif(sk, 0) AS z_kinryo, (ho
   (dif_horse_weight - md) / nullif(sd, 0) AS z_dif_horse_weight, (last3f - ml) / nullif(sl, 0) AS z_last3f
 FROM s, m
 """
+
+
+def calibrate_top3(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The saved top-three scores as chances that match earlier race days; the newest curve is saved for the next day."""
+    run = out_dir or new_run_dir(spark, "calibration")
+    newest = calibration.newest_scores(read_table(spark, table_dir, "model_outputs"))
+    scored = metrics.scored_rows(newest, read_table(spark, table_dir, "race_result")).where(F.abs("p") < float("inf"))
+    return calibration.calibrate(staged(scored, f"{run}/scored"), run).select("race_id", "umaban", "race_day", "p", "calibrated")
+
+
+def model_against_odds(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the saved top-three score tells more about winners than the betting odds do, by race day."""
+    run = out_dir or new_run_dir(spark, "model_against_odds")
+    races = calibration.winners_and_rivals(read_table(spark, table_dir, "model_outputs"), read_table(spark, table_dir, "race_result"))
+    return calibration.weigh_against_odds(staged(races, f"{run}/races"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import picks, settlement
+from ..operators import odds, picks, settlement
 from ..session import new_run_dir, read_table
 from .scoring import read_day_picks, scored_picks, store_day_picks
 
@@ -132,4 +132,26 @@ def report_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     return rep.select("race_day", settlement.report_message(F.col("race_day"), F.col("races"), rates).alias("message"))
 
 
+def compare_bet_types(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each bet type returns when stakes follow the chances that the win odds imply."""
+    return odds.compare_bet_types(read_table(spark, table_dir, "race_result"), read_table(spark, table_dir, "race_pay"))
+
+
+COMPARE_BET_TYPES_SQL = """
+WITH o AS (SELECT DISTINCT race_id, umaban, 1 / odds AS w FROM race_result WHERE odds > 0 AND isfinite(odds)),
+r AS (SELECT race_id, sum(w) AS t FROM o GROUP BY race_id HAVING count(*) = count(DISTINCT umaban)),
+p AS (SELECT DISTINCT race_id, indicator, horse_1, horse_2, horse_3, pay FROM race_pay),
+k AS (SELECT p.*, r.t, a.w AS a, b.w AS b, c.w AS c FROM p JOIN r USING (race_id)
+  LEFT JOIN o a ON a.race_id = p.race_id AND a.umaban = horse_1 LEFT JOIN o b ON b.race_id = p.race_id AND b.umaban = horse_2 AND horse_2 <> horse_1
+  LEFT JOIN o c ON c.race_id = p.race_id AND c.umaban = horse_3 AND horse_3 <> horse_1 AND horse_3 <> horse_2),
+q AS (SELECT race_id, indicator, pay, CASE indicator WHEN 'tan' THEN a / t WHEN 'umatan' THEN a * b / t / (t - a)
+  WHEN 'umaren' THEN a * b / t * (1 / (t - a) + 1 / (t - b)) WHEN 'sanrentan' THEN a * b * c / t / (t - a) / (t - a - b)
+  WHEN 'sanrenfuku' THEN a * b * c / t * ((1 / (t - a) + 1 / (t - b)) / (t - a - b) + (1 / (t - a) + 1 / (t - c)) / (t - a - c)
+    + (1 / (t - b) + 1 / (t - c)) / (t - b - c)) END AS chance
+  FROM k WHERE indicator IN ('tan', 'umatan', 'umaren', 'sanrentan', 'sanrenfuku')),
+g AS (SELECT race_id, indicator, sum(pay * chance) AS back FROM q GROUP BY ALL HAVING count(*) = count(chance))
+SELECT indicator, count(*) AS races, avg(back) AS return_rate, stddev_samp(back) / sqrt(count(*)) AS std_error FROM g GROUP BY indicator
+"""
+
+
 __all__ = ["read_day_picks"]

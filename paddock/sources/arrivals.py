@@ -14,7 +14,7 @@ ROUTES = (("result", "race_result"), ("info", "race_info"), ("pay", "race_pay"))
 
 def short_name(path: Column) -> Column:
     """A file's name with the folder that holds it."""
-    return F.regexp_extract(path, "[^/]+/[^/]+$", 0)
+    return F.substring_index(path, "/", -2)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

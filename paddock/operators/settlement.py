@@ -62,6 +62,11 @@ def unnest_payouts(settled: DataFrame) -> DataFrame:
         "race_id", "line.indicator", *(F.get("line.h", F.lit(i)).alias(f"horse_{i + 1}") for i in range(3)), "line.pay")
 
 
+def payouts_of(races: DataFrame, pay: DataFrame) -> DataFrame:
+    """The payout rows of some races. Most stored races have no picks, so their payouts need not be gathered to settle any."""
+    return pay.join(races.select("race_id").dropDuplicates(), "race_id", "left_semi")
+
+
 def payout_summary(pay: DataFrame) -> DataFrame:
     """Per race: distinct win, quinella and trio lines for settling."""
     p = pay.dropDuplicates()
@@ -84,11 +89,11 @@ def _sum_pay(lines: Column) -> Column:
 
 def settle(picks: DataFrame, pay: DataFrame) -> DataFrame:
     """Every bet of every settled race (a picked race with payout rows)."""
-    j = picks.join(payout_summary(pay), "race_id")
+    tickets = {"_quinellas": quinella_ticket_array(pick_array()), "_trios": trio_ticket_array(pick_array())}
+    j = picks.join(payout_summary(pay), "race_id").withColumns(tickets)
     no1 = F.col("no1")
     win_lines = F.filter("tan_lines", lambda x: x["c"][0] == no1)
-    q_tickets = quinella_ticket_array(pick_array())
-    t_tickets = trio_ticket_array(pick_array())
+    q_tickets, t_tickets = F.col("_quinellas"), F.col("_trios")
 
     def held(lines: Column, tickets: Column) -> Column:
         return F.filter(lines, lambda x: F.coalesce(F.array_contains(tickets, x["c"]), F.lit(False)))

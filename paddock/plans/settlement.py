@@ -44,7 +44,9 @@ UNNEST_PAYOUTS_SQL = "SELECT DISTINCT race_id, indicator, horse_1, horse_2, hors
 
 
 def _inputs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tuple(read_table(spark, table_dir, n) for n in ("model_outputs", "card_snapshots", "race_pay"))
+    """Model rows, card snapshots and the payouts of races with model rows."""
+    outputs, snaps, pay = (read_table(spark, table_dir, n) for n in ("model_outputs", "card_snapshots", "race_pay"))
+    return outputs, snaps, settlement.payouts_of(outputs, pay)
 
 
 def settled_races(spark: SparkSession, table_dir: str) -> DataFrame:
